@@ -1,8 +1,9 @@
 """Check a report against its contract, then publish it, as one unit of work.
 
-The report is materialised once in the shared checkpoint folder, so the rows
-that pass the checks are exactly the rows written, and a lost executor does
-not force the report to be rebuilt from its sources.
+The report is materialised once as a Parquet table in the shared folder, so
+the rows that pass the checks are exactly the rows written, the report is
+computed only once, and a lost executor does not force it to be rebuilt from
+its sources.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from seasonbook.contracts.model import Contract
 from seasonbook.errors import ContractViolation
 from seasonbook.functions.names import quoted
 from seasonbook.sinks.single_csv import publish_single_csv
-from seasonbook.workspace import ensure_checkpoint_dir
+from seasonbook.workspace import fresh_folder
 
 
 @dataclass
@@ -35,10 +36,15 @@ class PublishOutcome:
         return not self.failed
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialise(df: DataFrame, name: str = "report") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage with one computation of ``df`` (a reliable
+    ``checkpoint`` would compute it twice unless it were cached first).
+    """
+    path = fresh_folder(df.sparkSession, f"materialised-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def check_and_publish(
@@ -54,7 +60,7 @@ def check_and_publish(
     nothing and leaves an older published file in place; with ``strict`` it
     then raises :class:`ContractViolation`.
     """
-    frozen = materialise(report)
+    frozen = materialise(report, contract.name)
     findings = validate(frozen, contract, strict=False)
     outcome = PublishOutcome(contract.name, findings)
     if outcome.failed:

@@ -35,7 +35,7 @@ def check_report(report: DataFrame, contract_name: str, strict: bool = False) ->
     of rows; an unknown contract name raises before any work.
     """
     contract = get_contract(contract_name)
-    frozen = materialise(report)
+    frozen = materialise(report, contract.name)
     findings = contract_findings(frozen, contract)
     if strict:
         failed = failed_findings(findings.collect())

@@ -29,8 +29,7 @@ def publish_single_csv(
 ) -> str:
     """Publish ``df`` as ``<folder>/<name>`` with a header line and return its path.
 
-    With ``order_by`` the rows are sorted in parallel and then read in order by
-    the single writing task.  Raise :class:`PublishError` when staging does not
+    With ``order_by`` the rows are written in that order.  Raise :class:`PublishError` when staging does not
     produce exactly one data file or the rename fails; an older file of the same
     name is replaced only once the new one is staged.
     """
@@ -39,10 +38,11 @@ def publish_single_csv(
     staging = f"{folder}/_staging-{name}-{uuid.uuid4().hex}"
     target = f"{folder}/{name}"
 
+    # One shuffle into one partition, sorted there: the single writing task
+    # sees every row anyway, and a global sort would add a sampling job.
+    single = df.repartition(1)
     if order_by:
-        single = df.orderBy(*[quoted(c) for c in order_by]).coalesce(1)
-    else:
-        single = df.repartition(1)
+        single = single.sortWithinPartitions(*[quoted(c) for c in order_by])
     try:
         single.write.mode("errorifexists").option("header", True).csv(staging)
     except Exception as exc:
