@@ -17,7 +17,7 @@ from seasonbook.operators.filters import keep_complete
 from seasonbook.operators.joins import rows_at_group_max
 from seasonbook.operators.shaping import conform, union_all
 from seasonbook.plans.publishing import check_and_publish, with_field_names
-from seasonbook.sources.guards import require_non_empty
+from seasonbook.sources.guards import require_rows
 from seasonbook.sources.tables import SeasonTables
 from seasonbook.workspace import published_folder
 
@@ -58,7 +58,8 @@ def first_last_teams(teams: DataFrame) -> DataFrame:
 
 
 def first_last_teams_report_table(spark: SparkSession, folder: str) -> DataFrame:
-    teams = require_non_empty(SeasonTables(spark, folder).teams, "teams")
+    teams = SeasonTables(spark, folder).teams
+    require_rows({"teams": teams})
     return first_last_teams(teams)
 
 

@@ -20,7 +20,7 @@ from seasonbook.contracts.model import get_contract
 from seasonbook.operators.filters import keep_equal
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
-from seasonbook.sources.guards import require_non_empty
+from seasonbook.sources.guards import require_rows
 from seasonbook.sources.tables import SeasonTables
 from seasonbook.workspace import published_folder
 
@@ -127,9 +127,7 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, Dat
 
 def hof_allstar_pitchers_report_table(spark: SparkSession, folder: str) -> DataFrame:
     hall_of_fame, allstar_full, pitching = _inputs(spark, folder)
-    require_non_empty(hall_of_fame, "hall_of_fame")
-    require_non_empty(allstar_full, "allstar_full")
-    require_non_empty(pitching, "pitching")
+    require_rows({"hall_of_fame": hall_of_fame, "allstar_full": allstar_full, "pitching": pitching})
     return hof_allstar_pitchers(hall_of_fame, allstar_full, pitching)
 
 

@@ -23,7 +23,7 @@ from seasonbook.operators.aggregates import pivot_values
 from seasonbook.operators.joins import replicate_rows
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
-from seasonbook.sources.guards import require_non_empty
+from seasonbook.sources.guards import require_rows
 from seasonbook.sources.tables import SeasonTables
 from seasonbook.workspace import published_folder
 
@@ -102,8 +102,7 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def salary_by_role_report_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the report from the tables of ``folder`` after checking neither input is empty."""
     salaries, appearances = _inputs(spark, folder)
-    require_non_empty(salaries, "salaries")
-    require_non_empty(appearances, "appearances")
+    require_rows({"salaries": salaries, "appearances": appearances})
     return salary_by_role(salaries, appearances)
 
 

@@ -27,7 +27,7 @@ from seasonbook.operators.joins import attach_group_means, semi_join
 from seasonbook.operators.ranking import number_within_group, top_k_per_group
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
-from seasonbook.sources.guards import require_non_empty
+from seasonbook.sources.guards import require_rows
 from seasonbook.sources.tables import SeasonTables
 from seasonbook.workspace import published_folder
 
@@ -134,8 +134,7 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 def top_pitchers_report_table(spark: SparkSession, folder: str) -> DataFrame:
     pitching, pitching_post = _inputs(spark, folder)
-    require_non_empty(pitching, "pitching")
-    require_non_empty(pitching_post, "pitching_post")
+    require_rows({"pitching": pitching, "pitching_post": pitching_post})
     return top_pitchers(pitching, pitching_post)
 
 

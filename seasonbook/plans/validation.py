@@ -15,7 +15,7 @@ from seasonbook.contracts.checks import contract_findings, failed_findings
 from seasonbook.contracts.model import get_contract
 from seasonbook.errors import ContractViolation
 from seasonbook.plans import first_last_teams, hof_allstar, salary_by_role, top_pitchers
-from seasonbook.plans.publishing import check_and_publish, materialise
+from seasonbook.plans.publishing import check_and_publish
 from seasonbook.workspace import published_folder
 
 # The four reports in the order a full run builds them:
@@ -29,14 +29,14 @@ REPORTS: list[tuple[str, Callable[[SparkSession, str], DataFrame], list[str]]] =
 
 
 def check_report(report: DataFrame, contract_name: str, strict: bool = False) -> DataFrame:
-    """Findings of ``report`` against the named contract.
+    """Findings of ``report`` against the named contract, as a lazy DataFrame.
 
-    The report is materialised first so the findings describe one fixed set
-    of rows; an unknown contract name raises before any work.
+    The findings need one job over the report (its NULL and key checks); an
+    unknown contract name raises before any work.  With ``strict`` the
+    findings are computed at once and a failure raises.
     """
     contract = get_contract(contract_name)
-    frozen = materialise(report, contract.name)
-    findings = contract_findings(frozen, contract)
+    findings = contract_findings(report, contract)
     if strict:
         failed = failed_findings(findings.collect())
         if failed:
@@ -66,7 +66,7 @@ def validate_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Findings of all four reports, each tagged with its contract name.
 
     Every report is checked even when an earlier one fails; nothing is
-    published.
+    published.  The four checks run as one job.
     """
     parts = [
         check_report(build(spark, folder), name).select(F.lit(name).alias("report"), "*")
