@@ -36,6 +36,30 @@ def appearance_role(pitcher_games: Column | None = None, infield: Column | None
     )
 
 
+# ERAs are summed in whole millionths: integer sums are exact in any order.
+ERA_UNITS = 1_000_000
+
+
+def era_units(era: Column) -> Column:
+    """An ERA as a whole number of millionths; NULL when that form is not exact.
+
+    NULL for NULL, NaN, infinities and values that do not round-trip (more
+    than six decimals), so callers can tell exact inputs from the rest.
+    """
+    scaled = F.round(era * F.lit(float(ERA_UNITS))).try_cast("bigint")
+    return F.when(scaled.cast("double") / F.lit(float(ERA_UNITS)) == era, scaled)
+
+
+def exact_mean(units_total: Column, count: Column) -> Column:
+    """Mean from a whole-millionth total: one correctly rounded division.
+
+    Equal means give bit-equal doubles however the rows were split across
+    tasks, so rankings on ties stay deterministic at any cluster size.
+    NULL when ``count`` is 0.
+    """
+    return F.try_divide(units_total.cast("double"), count.cast("double")) / F.lit(float(ERA_UNITS))
+
+
 def win_ratio(wins: Column, losses: Column) -> Column:
     """wins / (wins + losses) as a double; NULL for a record with no decisions.
 

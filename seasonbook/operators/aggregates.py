@@ -4,13 +4,66 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seasonbook.functions.baseball import win_ratio
+from seasonbook.functions.baseball import era_units, exact_mean, win_ratio
 from seasonbook.functions.names import quoted
 
 
+def era_parts(era: str = "ERA") -> list[Column]:
+    """Additive per-group pieces of an ERA mean, for a later (weighted) combine.
+
+    ``era_units``: exact sum in millionths; ``era_float``: plain double sum;
+    ``era_n``: non-NULL count; ``era_inexact``: values with no exact
+    millionth form.  Combine them with :func:`combined_era_mean`.
+    """
+    value = quoted(era)
+    return [
+        F.sum(era_units(value)).alias("era_units"),
+        F.sum(value).alias("era_float"),
+        F.count(value).alias("era_n"),
+        F.count_if(value.isNotNull() & era_units(value).isNull()).alias("era_inexact"),
+    ]
+
+
+def combined_era_mean(weight: Column | None = None) -> Column:
+    """Mean ERA over groups of :func:`era_parts`, each group counted ``weight`` times.
+
+    Exact when every input had a whole-millionth form; otherwise the plain
+    double mean, so NaN and infinities propagate as IEEE arithmetic says.
+    """
+    w = F.lit(1) if weight is None else weight
+    exact = exact_mean(F.sum(F.col("era_units") * w), F.sum(F.col("era_n") * w))
+    floating = F.try_divide(F.sum(F.col("era_float") * w), F.sum(F.col("era_n") * w).cast("double"))
+    return F.when(F.sum(F.col("era_inexact")) > 0, floating).otherwise(exact)
+
+
+def pitching_totals(
+    df: DataFrame, keys: Sequence[str], era: str = "ERA", wins: str = "W", losses: str = "L"
+) -> DataFrame:
+    """Per group: the ERA parts, row count and summed wins and losses.
+
+    Every column is additive, so totals of finer groups (a stint) combine
+    into coarser ones (a season) with :func:`metrics_from_totals`.
+    """
+    return df.groupBy(*keys).agg(
+        *era_parts(era),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(quoted(wins)).alias("wins"),
+        F.sum(quoted(losses)).alias("losses"),
+    )
+
+
+def metrics_from_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """(keys, era, win_ratio, rows) from :func:`pitching_totals` rows."""
+    return totals.groupBy(*keys).agg(
+        combined_era_mean().alias("era"),
+        win_ratio(F.sum("wins"), F.sum("losses")).alias("win_ratio"),
+        F.sum("rows").cast("bigint").alias("rows"),
+    )
+
+
 def mean_and_win_ratio(
     df: DataFrame,
     keys: Sequence[str],
@@ -21,13 +74,9 @@ def mean_and_win_ratio(
     """Per group: mean ERA, win ratio from summed wins and losses, and row count.
 
     The ratio is ``sum(W) / (sum(W) + sum(L))``: integer sums are exact, so
-    equal records give bit-equal ratios and ties rank the same in any engine.
+    equal records give bit-equal ratios; the ERA mean is exact likewise.
     """
-    return df.groupBy(*keys).agg(
-        F.avg(quoted(era)).alias("era"),
-        win_ratio(F.sum(quoted(wins)), F.sum(quoted(losses))).alias("win_ratio"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    return metrics_from_totals(pitching_totals(df, keys, era, wins, losses), keys)
 
 
 def pivot_values(

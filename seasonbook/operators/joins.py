@@ -52,13 +52,34 @@ def attach_group_means(
     )
 
 
+# Largest number of copies one row expands into at once; larger counts are
+# first split into chunks of at most this many.
+REPEAT_CHUNK = 1024
+
+
+def split_counts(df: DataFrame, count_column: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Split each row's count into rows of at most ``chunk``, keeping the total.
+
+    Run before a join, this turns one hot (key, count) row into many rows of
+    bounded size, which the join (and adaptive skew handling) can spread over
+    tasks instead of expanding one huge count inside a single task.
+    """
+    n = quoted(count_column)
+    pieces = F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))
+    sizes = F.transform(pieces, lambda i: F.least(F.lit(chunk).cast("bigint"), n - i * F.lit(chunk)))
+    others = [quoted(c) for c in df.columns if c != count_column]
+    return df.where(n > 0).select(*others, F.explode(sizes).alias(count_column))
+
+
 def replicate_rows(df: DataFrame, count_column: str) -> DataFrame:
     """Repeat each row ``count_column`` times and drop the count.
 
     Lets a join run on pre-aggregated (key, count) rows and still return the
-    full bag of pairs afterwards.
+    full bag of pairs afterwards.  Give it counts from :func:`split_counts`
+    so no row builds an array larger than :data:`REPEAT_CHUNK`.
     """
     others = [c for c in df.columns if c != count_column]
     return df.select(
-        *others, F.explode(F.array_repeat(F.lit(0), quoted(count_column).cast("int"))).alias("__copy")
+        *[quoted(c) for c in others],
+        F.explode(F.array_repeat(F.lit(0), quoted(count_column).cast("int"))).alias("__copy"),
     ).drop("__copy")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook.contracts.model import get_contract
+from seasonbook.operators.aggregates import combined_era_mean, era_parts
 from seasonbook.operators.filters import keep_equal
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
@@ -58,12 +59,8 @@ def allstar_games(allstar_full: DataFrame) -> DataFrame:
 
 
 def pitching_era_totals(pitching: DataFrame) -> DataFrame:
-    """(playerID, yearID, era_sum, era_n, rows) per player-season of pitching."""
-    return pitching.groupBy(*KEYS).agg(
-        F.sum("ERA").alias("era_sum"),
-        F.count("ERA").alias("era_n"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    """Per player-season of pitching: the additive ERA parts and the row count."""
+    return pitching.groupBy(*KEYS).agg(*era_parts("ERA"), F.count(F.lit(1)).alias("rows"))
 
 
 def _era_over_pairs(games: DataFrame, pitching: DataFrame) -> DataFrame:
@@ -72,10 +69,7 @@ def _era_over_pairs(games: DataFrame, pitching: DataFrame) -> DataFrame:
         joined.where(F.col("playerID").isNotNull())
         .groupBy("playerID")
         .agg(
-            F.try_divide(
-                F.sum(F.col("games") * F.col("era_sum")),
-                F.sum(F.col("games") * F.col("era_n")).cast("double"),
-            ).alias("avg_era"),
+            combined_era_mean(weight=F.col("games")).alias("avg_era"),
             F.sum(F.col("games") * F.col("rows")).cast("bigint").alias("pairs"),
         )
     )
@@ -178,7 +172,9 @@ FROM hall_of_fame WHERE inducted = 'Y' AND playerID IS NOT NULL GROUP BY playerI
 ALLSTAR_PLAYED_ROWS_SQL = "SELECT playerID, yearID FROM allstar_full WHERE GP = 1"
 
 ALLSTAR_YEAR_ERA_SQL = """
-SELECT a.playerID, avg(p.ERA) AS avg_era, count(*) AS pairs
+SELECT a.playerID,
+       CAST(sum(TRY_CAST(round(p.ERA * 1000000) AS BIGINT)) AS DOUBLE) / count(p.ERA) / 1000000.0 AS avg_era,
+       count(*) AS pairs
 FROM allstar_full a JOIN pitching p ON a.playerID = p.playerID AND a.yearID = p.yearID
 WHERE a.GP = 1 AND a.playerID IS NOT NULL
 GROUP BY a.playerID

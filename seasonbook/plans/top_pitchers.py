@@ -6,7 +6,8 @@ participants, each row carrying the cohort's four means.
    the post-season (a left-semi join, so several rounds do not multiply it).
 3. Per season and player: mean ERA and win ratio (summed wins over summed
    decisions, NULL for a 0-0 record) on each side; the post-season side uses
-   every team of the player.
+   every team of the player.  ERAs are summed exactly (in millionths), so a
+   tie between equal means is a tie on every run and cluster size.
 4. Players are numbered within their season by regular ERA, then ratio (both
    ascending, NULL ratio first), then player id, and the first k are kept.
    Spark plans the cut as a ``WindowGroupLimit`` before the shuffle, so each
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook.contracts.model import get_contract
-from seasonbook.operators.aggregates import mean_and_win_ratio
+from seasonbook.operators.aggregates import mean_and_win_ratio, metrics_from_totals, pitching_totals
 from seasonbook.operators.filters import keep_complete
 from seasonbook.operators.joins import attach_group_means, semi_join
 from seasonbook.operators.ranking import number_within_group, top_k_per_group
@@ -58,9 +59,22 @@ def eligible_regular_rows(pitching: DataFrame, pitching_post: DataFrame) -> Data
     return semi_join(complete_rows(pitching), complete_rows(pitching_post), STINT_KEYS)
 
 
+def regular_stint_totals(pitching: DataFrame) -> DataFrame:
+    """Additive totals of complete regular-season rows per season, player and team."""
+    return pitching_totals(complete_rows(pitching), STINT_KEYS)
+
+
 def regular_pitcher_metrics(pitching: DataFrame, pitching_post: DataFrame) -> DataFrame:
-    """(yearID, playerID, era, win_ratio, rows) over the eligible regular rows."""
-    return mean_and_win_ratio(eligible_regular_rows(pitching, pitching_post), PLAYER_SEASON)
+    """(yearID, playerID, era, win_ratio, rows) over the eligible regular rows.
+
+    The regular rows are totalled per stint (season, player, team) before the
+    eligibility semi-join, so the join and its shuffle see one row per stint
+    and distinct post-season stint, never the raw lines of a hot key.
+    """
+    eligible = semi_join(
+        regular_stint_totals(pitching), postseason_stints_distinct(pitching_post), STINT_KEYS
+    )
+    return metrics_from_totals(eligible, PLAYER_SEASON)
 
 
 def post_pitcher_metrics(pitching_post: DataFrame) -> DataFrame:
@@ -210,9 +224,15 @@ WHERE EXISTS (SELECT 1 FROM ({COMPLETE_POST_ROWS_SQL}) p
 """
 
 
+# Exact mean ERA: whole-millionth sums, one division (equal means compare equal).
+EXACT_ERA_MEAN_SQL = (
+    "CAST(sum(TRY_CAST(round(ERA * 1000000) AS BIGINT)) AS DOUBLE) / count(ERA) / 1000000.0"
+)
+
+
 def _metrics_sql(source: str) -> str:
     return f"""
-SELECT yearID, playerID, avg(ERA) AS era,
+SELECT yearID, playerID, {EXACT_ERA_MEAN_SQL} AS era,
        CAST(sum(W) AS DOUBLE) / NULLIF(CAST(sum(W) + sum(L) AS DOUBLE), 0) AS win_ratio,
        count(*) AS rows
 FROM ({source}) GROUP BY yearID, playerID

@@ -80,3 +80,28 @@ def test_ids_match_exactly(spark):
     appearances = spark.createDataFrame([("a", 2000, "X", 0, 0, 0, 0, 3)], APPEARANCE_SCHEMA)
     salaries = spark.createDataFrame([("A", 2000, 10), ("a ", 2000, 20)], SALARY_SCHEMA)
     assert m.salary_by_role(salaries, appearances).count() == 0
+
+
+def test_large_counts_expand_in_bounded_chunks(spark):
+    from seasonbook.operators.joins import replicate_rows, split_counts
+
+    counts = spark.createDataFrame([("k", 2500), ("j", 3), ("z", 0)], "key string, n bigint")
+    chunks = split_counts(counts, "n", chunk=1000)
+    assert sorted((r.key, r.n) for r in chunks.collect()) == [("j", 3), ("k", 500), ("k", 1000), ("k", 1000)]
+    expanded = replicate_rows(chunks, "n")
+    assert sum(1 for r in expanded.collect() if r.key == "k") == 2500
+    assert expanded.count() == 2503
+
+
+def test_hot_player_season_pairs(spark):
+    # one player-season holds most appearance rows (made-up rows for the test)
+    appearances = spark.createDataFrame(
+        [("hot", 2000, f"T{i % 7}", 0, 0, 0, 0, 5) for i in range(3000)] + [("b", 2000, "X", 5, 0, 0, 0, 0)],
+        APPEARANCE_SCHEMA,
+    )
+    salaries = spark.createDataFrame([("hot", 2000, 10), ("hot", 2000, 20), ("b", 2000, 7)], SALARY_SCHEMA)
+    pairs = m.salary_role_pairs(salaries, appearances)
+    assert pairs.count() == 2 * 3000 + 1
+    assert rows(m.salary_means_by_year_role(salaries, appearances)) == [
+        (2000, "Fielding", 7.0, 1), (2000, "Pitching", 15.0, 6000),
+    ]
