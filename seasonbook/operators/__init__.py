@@ -17,7 +17,7 @@ from seasonbook.operators.aggregates import (
 )
 from seasonbook.operators.filters import keep_complete, keep_equal
 from seasonbook.operators.joins import attach_group_means, replicate_rows, rows_at_group_max, semi_join, split_counts
-from seasonbook.operators.ranking import number_within_group, top_k_per_group
+from seasonbook.operators.ranking import number_in_order, number_within_group, top_k_per_group
 from seasonbook.operators.shaping import conform, union_all
 
 __all__ = [
@@ -37,6 +37,7 @@ __all__ = [
     "rows_at_group_max",
     "semi_join",
     "split_counts",
+    "number_in_order",
     "number_within_group",
     "top_k_per_group",
     "conform",

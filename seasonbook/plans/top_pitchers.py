@@ -25,7 +25,7 @@ from seasonbook.contracts.model import get_contract
 from seasonbook.operators.aggregates import mean_and_win_ratio, metrics_from_totals, pitching_totals
 from seasonbook.operators.filters import keep_complete
 from seasonbook.operators.joins import attach_group_means, semi_join
-from seasonbook.operators.ranking import number_within_group, top_k_per_group
+from seasonbook.operators.ranking import number_in_order, top_k_per_group
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
 from seasonbook.sources.guards import require_rows
@@ -83,9 +83,14 @@ def post_pitcher_metrics(pitching_post: DataFrame) -> DataFrame:
 
 
 def pitcher_year_rank(pitching: DataFrame, pitching_post: DataFrame) -> DataFrame:
-    """(yearID, playerID, era, win_ratio, rank): the full numbering of each season."""
+    """(yearID, playerID, era, win_ratio, rank): the full numbering of each season.
+
+    Numbered with a range-partitioned sort rather than a window, so a season
+    with very many pitchers is spread over many tasks; the season count is
+    small, which keeps the span table broadcastable.
+    """
     metrics = regular_pitcher_metrics(pitching, pitching_post).drop("rows")
-    return number_within_group(metrics, ["yearID"], rank_order())
+    return number_in_order(metrics, ["yearID"], rank_order(), bounded_groups=True)
 
 
 def top_regular_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -96,3 +96,24 @@ def test_top_k_keeps_small_seasons_whole_and_matches_brute_force(spark):
         players.sort()
         expected += [(year, p, i + 1) for i, (_, _, _, p) in enumerate(players[:5])]
     assert got == sorted(expected)
+
+
+def test_distributed_numbering_matches_a_window(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from seasonbook.operators.ranking import number_in_order, number_within_group
+
+    rng = random.Random(11)
+    # a hot season holding most rows, a NULL season and many small ones
+    data = [
+        (2000 if rng.random() < 0.5 else rng.choice([None, 1990, 1991, 1992]), f"p{i}",
+         rng.choice([1.0, 2.0, 3.5, None]), rng.choice([0.5, None, 0.25]))
+        for i in range(5000)
+    ]
+    df = spark.createDataFrame(data, "yearID int, playerID string, era double, win_ratio double")
+    order = [F.col("era").asc(), F.col("win_ratio").asc_nulls_first(), F.col("playerID").asc()]
+    expected = rows(number_within_group(df, ["yearID"], order))
+    assert rows(number_in_order(df, ["yearID"], order, partitions=7, bounded_groups=True)) == expected
+    assert rows(number_in_order(df, ["yearID"], order)) == expected
