@@ -6,8 +6,8 @@ ERA over every pair of an All-Star row and a pitching row of the same player
 and season.  Repeats on either side of a pair add weight, innings do not.
 
 Both sides of the pairing are aggregated per player-season before they are
-joined (games on one side, ERA sum, ERA count and row count on the other), so
-the pairs are counted, never built: a season with g games and p pitching rows
+joined (games on one side, ERA parts and row count on the other), so the
+pairs are counted, never built: a season with g games and p pitching rows
 adds g times its ERA sum and g*p pairs.
 """
 
@@ -63,21 +63,33 @@ def pitching_era_totals(pitching: DataFrame) -> DataFrame:
     return pitching.groupBy(*KEYS).agg(*era_parts("ERA"), F.count(F.lit(1)).alias("rows"))
 
 
-def _era_over_pairs(games: DataFrame, pitching: DataFrame) -> DataFrame:
-    joined = games.join(pitching_era_totals(pitching), KEYS)
+def allstar_careers(allstar_full: DataFrame, pitching: DataFrame) -> DataFrame:
+    """(playerID, all_star_count, avg_era, pairs) for every player with All-Star games.
+
+    All-Star games per player-season are left-joined to that season's pitching
+    totals and summed per player in one aggregate, so the All-Star table is
+    read and shuffled once for both the career count and the ERA over pairs.
+    A season without pitching adds games but no pairs.
+    """
+    seasons = allstar_games(allstar_full).join(pitching_era_totals(pitching), KEYS, "left")
     return (
-        joined.where(F.col("playerID").isNotNull())
+        seasons.where(F.col("playerID").isNotNull())
         .groupBy("playerID")
         .agg(
+            F.sum("games").cast("bigint").alias("all_star_count"),
             combined_era_mean(weight=F.col("games")).alias("avg_era"),
-            F.sum(F.col("games") * F.col("rows")).cast("bigint").alias("pairs"),
+            F.coalesce(F.sum(F.col("games") * F.col("rows")), F.lit(0)).cast("bigint").alias("pairs"),
         )
     )
 
 
 def allstar_year_era(allstar_full: DataFrame, pitching: DataFrame) -> DataFrame:
     """(playerID, avg_era, pairs): mean ERA over All-Star x pitching pairs."""
-    return _era_over_pairs(allstar_games(allstar_full), pitching)
+    return (
+        allstar_careers(allstar_full, pitching)
+        .where(F.col("pairs") > 0)
+        .select("playerID", "avg_era", "pairs")
+    )
 
 
 def inductee_allstar_counts(hall_of_fame: DataFrame, allstar_full: DataFrame) -> DataFrame:
@@ -95,14 +107,11 @@ def hof_allstar_pitchers(
 ) -> DataFrame:
     """The HallOfFameAllStarPitchers report (display names).
 
-    Three per-player aggregates joined on the player: every one of them is
-    already hash-partitioned by player, so the joins add no shuffle of their
-    own beyond what the aggregates need.
+    Inductees joined to their All-Star careers with at least one pair; both
+    sides are per-player aggregates, hash-partitioned on the player already.
     """
-    games = allstar_games(allstar_full)
-    counts = games.groupBy("playerID").agg(F.sum("games").cast("bigint").alias("all_star_count"))
-    era = _era_over_pairs(games, pitching)
-    joined = induction_years(hall_of_fame).join(counts, "playerID").join(era, "playerID")
+    careers = allstar_careers(allstar_full, pitching).where(F.col("pairs") > 0)
+    joined = induction_years(hall_of_fame).join(careers, "playerID")
     return conform(
         joined,
         [

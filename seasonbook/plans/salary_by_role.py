@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook.contracts.model import get_contract
-from seasonbook.functions.baseball import ROLES, appearance_role
+from seasonbook.functions.baseball import FIELDING_ROLE, PITCHING_ROLE, ROLES, appearance_role
 from seasonbook.operators.aggregates import pivot_values
 from seasonbook.operators.joins import replicate_rows, split_counts
 from seasonbook.operators.shaping import conform
@@ -46,6 +46,24 @@ def role_counts(appearances: DataFrame) -> DataFrame:
     )
 
 
+def role_counts_by_season(appearances: DataFrame) -> DataFrame:
+    """(playerID, yearID, n_fielding, n_pitching): labelled rows per player-season.
+
+    Grouped on the join key alone, so the join with the salary totals needs
+    no further shuffle of either side.
+    """
+    role = F.col("role")
+    return (
+        appearance_roles(appearances)
+        .where(role.isNotNull())
+        .groupBy(*KEYS)
+        .agg(
+            F.count_if(role == FIELDING_ROLE).alias("n_fielding"),
+            F.count_if(role == PITCHING_ROLE).alias("n_pitching"),
+        )
+    )
+
+
 def salary_totals(salaries: DataFrame) -> DataFrame:
     """(playerID, yearID, salary_sum, salary_n): non-NULL salaries per player-season."""
     return salaries.groupBy(*KEYS).agg(
@@ -72,13 +90,24 @@ def salary_means_by_year_role(salaries: DataFrame, appearances: DataFrame) -> Da
     ``pairs`` counts pairs with a non-NULL salary; ``avg_salary`` is NULL when
     there are none.  Sums are exact integers and divided once at the end.
     """
-    joined = salary_totals(salaries).join(role_counts(appearances), KEYS)
-    return joined.groupBy("yearID", "role").agg(
+    joined = salary_totals(salaries).join(role_counts_by_season(appearances), KEYS)
+    by_role = joined.select(
+        "yearID",
+        "salary_sum",
+        "salary_n",
+        F.explode(
+            F.array(
+                F.struct(F.lit(FIELDING_ROLE).alias("role"), F.col("n_fielding").alias("n")),
+                F.struct(F.lit(PITCHING_ROLE).alias("role"), F.col("n_pitching").alias("n")),
+            )
+        ).alias("r"),
+    ).where(F.col("r.n") > 0)
+    return by_role.groupBy("yearID", F.col("r.role").alias("role")).agg(
         F.try_divide(
-            F.sum(F.col("salary_sum") * F.col("n")).cast("double"),
-            F.sum(F.col("salary_n") * F.col("n")).cast("double"),
+            F.sum(F.col("salary_sum") * F.col("r.n")).cast("double"),
+            F.sum(F.col("salary_n") * F.col("r.n")).cast("double"),
         ).alias("avg_salary"),
-        F.sum(F.col("salary_n") * F.col("n")).cast("bigint").alias("pairs"),
+        F.sum(F.col("salary_n") * F.col("r.n")).cast("bigint").alias("pairs"),
     )
 
 

@@ -57,9 +57,14 @@ def test_filters_and_columns_reach_the_scan(tables):
 
 def test_salary_pairs_are_counted_not_built(tables):
     text = plan(salary_by_role.salary_by_role(tables.salaries, tables.appearances))
-    # both sides are pre-aggregated before they are joined
+    # both sides are pre-aggregated before they are joined, and no row is repeated
     assert text.count("partial_count") >= 2
-    assert "Generate" not in text
+    assert "array_repeat" not in text
+
+
+def test_hall_of_fame_reads_allstar_games_once(tables):
+    text = plan(hof_allstar.hof_allstar_pitchers(tables.hall_of_fame, tables.allstar_full, tables.pitching))
+    assert text.count("allstar_full.parquet") == 1
 
 
 def test_last_place_aggregates_instead_of_a_window(tables):
