@@ -13,7 +13,7 @@ from seasonbook.sinks.single_csv import publish_single_csv
 from seasonbook.sources.guards import require_non_empty
 from seasonbook.sources.report_csv import read_report_csv
 from seasonbook.sources.tables import SeasonTables
-from seasonbook.workspace import fresh_folder, published_folder
+from seasonbook.workspace import fresh_folder
 
 
 def require_non_empty_salaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,15 +29,18 @@ def report_csv_folder_export(spark: SparkSession, folder: str) -> DataFrame:
     return with_field_names(read_report_csv(spark, target, contract), contract)
 
 
-def report_single_csv_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish Rankings as one file in the published folder and read it back.
+def report_single_csv_publish(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Publish Rankings as one file and read it back with the contract's types.
 
     This job exercises the sink alone: it publishes the report as built,
-    repeats included, without the contract gate of the full report run.
+    repeats included, without the contract gate of the full report run, so
+    by default it writes to a folder of its own rather than the folder of
+    checked reports.
     """
     contract = get_contract(first_last_teams.CONTRACT_NAME)
     report = first_last_teams.first_last_teams_report_table(spark, folder)
-    target = publish_single_csv(report, published_folder(spark), contract.name, ["Year", "Team ID"])
+    output_folder = fresh_folder(spark, "single-file") if output_folder is None else output_folder
+    target = publish_single_csv(report, output_folder, contract.name, ["Year", "Team ID"])
     return with_field_names(read_report_csv(spark, target, contract), contract)
 
 
