@@ -39,9 +39,11 @@ def recommended_settings(total_input_bytes: int, total_cores: int) -> dict[str,
     """Settings for a run reading ``total_input_bytes`` on ``total_cores`` executor cores.
 
     Shuffle partitions: enough for about ``TARGET_PARTITION_BYTES`` of input
-    each, and at least two per core so every core stays busy.
+    each, and at least one per core so every core has work.  Streaming state
+    keeps the count it starts with, so small inputs should not start with
+    more partitions than cores.
     """
-    partitions = max(2 * total_cores, math.ceil(total_input_bytes / TARGET_PARTITION_BYTES))
+    partitions = max(total_cores, math.ceil(total_input_bytes / TARGET_PARTITION_BYTES))
     target = f"{TARGET_PARTITION_BYTES // MIB}m"
     return {
         "spark.sql.adaptive.enabled": "true",
