@@ -10,22 +10,22 @@ Findings are ``(check, column, violations)``:
   strings are values.
 * ``unique_key``: rows minus distinct key values, NULL counting as a value.
 
-The name and type checks read the schema and run no job.  The NULL and key
-checks share one two-level aggregate: group on the key (partial aggregation
-collapses repeated keys before the shuffle), then sum the group counts.
+The name and type checks read the schema and need no data.  The NULL and
+key checks share one two-level aggregate: group on the key (partial
+aggregation collapses repeated keys before the shuffle), then sum the group
+counts.  All findings come out of that one plan, the schema findings as
+literals beside the aggregate's results.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seasonbook.contracts.model import Contract
 from seasonbook.errors import ContractViolation
 from seasonbook.functions.names import quoted
 
-FINDING_SCHEMA = "check string, column string, violations bigint"
-
 
 def _schema_findings(df: DataFrame, contract: Contract) -> list[tuple[str, str, int]]:
     present = df.columns
@@ -40,13 +40,20 @@ def _schema_findings(df: DataFrame, contract: Contract) -> list[tuple[str, str,
     return rows
 
 
-def _data_findings(df: DataFrame, contract: Contract) -> DataFrame:
+def _finding(check: str, column: str, violations: Column) -> Column:
+    return F.struct(
+        F.lit(check).alias("check"),
+        F.lit(column).alias("column"),
+        violations.cast("bigint").alias("violations"),
+    )
+
+
+def contract_findings(df: DataFrame, contract: Contract) -> DataFrame:
+    """All findings of ``df`` against ``contract``, one row per check and column."""
     columns = df.columns
     keys = [k for k in contract.key if k in columns]
     null_counts = [F.count_if(quoted(c).isNull()).alias(f"__null{i}") for i, c in enumerate(columns)]
-    grouped = df.groupBy(*[quoted(k) for k in keys]).agg(
-        F.count(F.lit(1)).alias("__rows"), *null_counts
-    )
+    grouped = df.groupBy(*[quoted(k) for k in keys]).agg(F.count(F.lit(1)).alias("__rows"), *null_counts)
     totals = grouped.agg(
         F.coalesce(F.sum("__rows"), F.lit(0)).alias("__rows"),
         F.count(F.lit(1)).alias("__groups"),
@@ -56,28 +63,10 @@ def _data_findings(df: DataFrame, contract: Contract) -> DataFrame:
         key_violations = F.col("__rows") - F.col("__groups")
     else:
         key_violations = F.lit(1)
-    entries = [
-        F.struct(F.lit("not_null").alias("check"), F.lit(c).alias("column"), F.col(f"__null{i}").alias("violations"))
-        for i, c in enumerate(columns)
-    ]
-    entries.append(
-        F.struct(
-            F.lit("unique_key").alias("check"),
-            F.lit(",".join(contract.key)).alias("column"),
-            key_violations.alias("violations"),
-        )
-    )
-    return totals.select(F.explode(F.array(*entries)).alias("f")).select(
-        F.col("f.check").alias("check"),
-        F.col("f.column").alias("column"),
-        F.col("f.violations").cast("bigint").alias("violations"),
-    )
-
-
-def contract_findings(df: DataFrame, contract: Contract) -> DataFrame:
-    """All findings of ``df`` against ``contract``, one row per check and column."""
-    schema_part = df.sparkSession.createDataFrame(_schema_findings(df, contract), FINDING_SCHEMA)
-    return schema_part.unionByName(_data_findings(df, contract))
+    entries = [_finding(check, column, F.lit(n)) for check, column, n in _schema_findings(df, contract)]
+    entries += [_finding("not_null", c, F.col(f"__null{i}")) for i, c in enumerate(columns)]
+    entries.append(_finding("unique_key", ",".join(contract.key), key_violations))
+    return totals.select(F.explode(F.array(*entries)).alias("f")).select("f.check", "f.column", "f.violations")
 
 
 def failed_findings(findings) -> list[tuple[str, str, int]]:

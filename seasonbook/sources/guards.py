@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seasonbook.errors import EmptyInputError
 
@@ -24,11 +21,9 @@ def require_non_empty(df: DataFrame, name: str = "input") -> DataFrame:
 def require_rows(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`EmptyInputError` naming every table in ``tables`` with no rows.
 
-    All tables are probed in one job: each contributes at most one row, so the
-    probe reads no more than the first row of each table.
+    Each probe stops at the first row it finds, so it reads one small slice
+    of a table however large the table is.
     """
-    probes = [df.select(F.lit(name).alias("table")).limit(1) for name, df in tables.items()]
-    present = {row["table"] for row in reduce(DataFrame.unionByName, probes).collect()}
-    empty = [name for name in tables if name not in present]
+    empty = [name for name, df in tables.items() if df.isEmpty()]
     if empty:
         raise EmptyInputError(f"empty input: {', '.join(empty)} hold(s) no rows")
