@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class HadoopPaths:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, path: str):
@@ -32,6 +33,28 @@ class HadoopPaths:
     def rename(self, source: str, target: str) -> bool:
         return bool(self._fs(source).rename(self._path(source), self._path(target)))
 
+    def replace(self, source: str, target: str) -> None:
+        """Move ``source`` onto ``target``, replacing an existing ``target`` in one step.
+
+        Uses ``FileContext.rename`` with ``OVERWRITE``, which is atomic on HDFS.
+        File systems without a ``FileContext`` binding fall back to delete
+        then rename.
+        """
+        jvm = self._jvm
+        try:
+            context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(target).toUri(), self._conf)
+        except Exception:
+            context = None
+        if context is not None:
+            options = self._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+            options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+            context.rename(self._path(source), self._path(target), options)
+            return
+        if self.exists(target) and not self.delete(target):
+            raise OSError(f"could not replace {target}")
+        if not self.rename(source, target):
+            raise OSError(f"could not move {source} onto {target}")
+
     def delete(self, path: str, recursive: bool = False) -> bool:
         return bool(self._fs(path).delete(self._path(path), recursive))
 

@@ -31,7 +31,7 @@ def publish_single_csv(
 
     With ``order_by`` the rows are written in that order.  Raise :class:`PublishError` when staging does not
     produce exactly one data file or the rename fails; an older file of the same
-    name is replaced only once the new one is staged.
+    name is replaced only once the new one is staged, in one rename.
     """
     paths = HadoopPaths(df.sparkSession)
     folder = folder.rstrip("/")
@@ -54,10 +54,10 @@ def publish_single_csv(
     if len(parts) != 1:
         raise PublishError(f"expected one data file in {staging}, found {len(parts)}: {parts}")
 
-    if paths.exists(target) and not paths.delete(target, recursive=False):
-        raise PublishError(f"could not replace {target}")
-    if not paths.rename(f"{staging}/{parts[0]}", target):
-        raise PublishError(f"could not move the staged file onto {target}")
+    try:
+        paths.replace(f"{staging}/{parts[0]}", target)
+    except Exception as exc:
+        raise PublishError(f"could not move the staged file onto {target}: {exc}") from exc
     paths.drop_checksum(target)
     paths.delete(staging, recursive=True)
     return target
