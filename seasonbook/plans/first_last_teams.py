@@ -95,7 +95,7 @@ def last_place_teams_job(spark: SparkSession, folder: str) -> DataFrame:
     return last_place_teams(SeasonTables(spark, folder).teams)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 RANKED_TEAMS_ROWS_SQL = """
 SELECT yearID, teamID, "Rank", AB FROM teams WHERE "Rank" IS NOT NULL AND AB IS NOT NULL

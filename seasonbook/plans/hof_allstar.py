@@ -169,7 +169,7 @@ def inductee_allstar_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return inductee_allstar_counts(tables.hall_of_fame, tables.allstar_full)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 INDUCTED_ROWS_SQL = "SELECT playerID, yearID FROM hall_of_fame WHERE inducted = 'Y'"
 

@@ -72,7 +72,7 @@ def distinct_player_seasons_job(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_player_seasons(SeasonTables(spark, folder).appearances)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in SEASON_TABLES
@@ -91,7 +91,7 @@ DISTINCT_PLAYER_SEASONS_SQL = "SELECT DISTINCT playerID, yearID FROM appearances
 
 
 def null_counts_by_column_sql(columns_by_table: dict[str, list[str]]) -> str:
-    """Reference SQL for :func:`null_counts_by_column` over the given table schemas."""
+    """Expected-result SQL for :func:`null_counts_by_column` over the given table schemas."""
     parts = []
     for table, columns in columns_by_table.items():
         for column in columns:

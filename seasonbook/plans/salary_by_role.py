@@ -165,7 +165,7 @@ def salary_means_by_year_role_job(spark: SparkSession, folder: str) -> DataFrame
     return salary_means_by_year_role(*_inputs(spark, folder))
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 _ROLE_SQL = """
     CASE WHEN G_P > (G_1B + G_2B + G_3B + G_SS) THEN 'Pitching'

@@ -206,7 +206,7 @@ def top_cohort_means_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_cohort_means(*_inputs(spark, folder), k=TOP_K)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 COMPLETE_PITCHING_ROWS_SQL = """
 SELECT yearID, playerID, teamID, ERA, W, L FROM pitching

@@ -109,11 +109,11 @@ def run_all_reports(
     return spark.createDataFrame(statuses, RUN_SCHEMA)
 
 
-# ---- reference SQL (DuckDB dialect, tables registered under their names) ----
+# ---- expected-result SQL (DuckDB dialect, tables registered under their names) ----
 
 
 def findings_sql(report_sql: str, columns: list[tuple[str, str]], key: list[str]) -> str:
-    """Reference SQL of the findings of a report that has exactly the contract's schema.
+    """Expected-result SQL of the findings of a report that has exactly the contract's schema.
 
     ``columns`` pairs each display label with the report SQL's column name;
     the name and type checks then find nothing by construction.

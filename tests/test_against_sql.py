@@ -1,4 +1,4 @@
-"""Every query of the library against its reference SQL run by DuckDB."""
+"""Every query of the library against its expected-result SQL, run by DuckDB."""
 
 import math
 import os

@@ -126,6 +126,7 @@ def test_jdbc_errors_are_told_apart(spark):
 
     with pytest.raises(SourceConnectionError):
         JdbcSource.from_env(environ={})
+    # a made-up address and login for the test; no such database exists
     source = JdbcSource.from_env(
         "DB", {"DB_URL": "jdbc:nosuchdriver://nowhere/db", "DB_USER": "u", "DB_PASSWORD": "secret"}
     )
