@@ -44,22 +44,28 @@ def check_report(report: DataFrame, contract_name: str, strict: bool = False) ->
     return findings
 
 
-def validate_salary_by_role(spark: SparkSession, folder: str) -> DataFrame:
-    return check_report(salary_by_role.salary_by_role_report_table(spark, folder), salary_by_role.CONTRACT_NAME)
+def validate_salary_by_role(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Findings of AverageSalaries; with ``strict`` a failed check raises."""
+    report = salary_by_role.salary_by_role_report_table(spark, folder)
+    return check_report(report, salary_by_role.CONTRACT_NAME, strict)
 
 
-def validate_hof_allstar_pitchers(spark: SparkSession, folder: str) -> DataFrame:
-    return check_report(hof_allstar.hof_allstar_pitchers_report_table(spark, folder), hof_allstar.CONTRACT_NAME)
+def validate_hof_allstar_pitchers(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Findings of HallOfFameAllStarPitchers; with ``strict`` a failed check raises."""
+    report = hof_allstar.hof_allstar_pitchers_report_table(spark, folder)
+    return check_report(report, hof_allstar.CONTRACT_NAME, strict)
 
 
-def validate_top_pitchers(spark: SparkSession, folder: str) -> DataFrame:
-    return check_report(top_pitchers.top_pitchers_report_table(spark, folder), top_pitchers.CONTRACT_NAME)
+def validate_top_pitchers(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Findings of Pitching; with ``strict`` a failed check raises."""
+    report = top_pitchers.top_pitchers_report_table(spark, folder)
+    return check_report(report, top_pitchers.CONTRACT_NAME, strict)
 
 
-def validate_first_last_teams(spark: SparkSession, folder: str) -> DataFrame:
-    return check_report(
-        first_last_teams.first_last_teams_report_table(spark, folder), first_last_teams.CONTRACT_NAME
-    )
+def validate_first_last_teams(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Findings of Rankings; with ``strict`` a failed check raises."""
+    report = first_last_teams.first_last_teams_report_table(spark, folder)
+    return check_report(report, first_last_teams.CONTRACT_NAME, strict)
 
 
 def validate_all_reports(spark: SparkSession, folder: str) -> DataFrame:

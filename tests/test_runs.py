@@ -81,3 +81,13 @@ def test_require_non_empty_passes_all_null_rows(spark, folder, scratch):
     nulls = salaries.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in salaries.schema.fields]).limit(1)
     folder = write_tables(spark, folder, scratch, {"salaries": nulls})
     assert exports.require_non_empty_salaries(spark, folder).count() == 1
+
+
+def test_strict_validation_job_raises_on_repeated_teams(spark, folder, scratch):
+    teams = read_season_table(spark, folder, "teams")
+    repeated = teams.union(teams.where(F.col("Rank") == 1).limit(1))
+    folder = write_tables(spark, folder, scratch, {"teams": repeated})
+    findings = {(r.check, r.column): r.violations for r in validation.validate_first_last_teams(spark, folder).collect()}
+    assert findings[("unique_key", "Team ID,Year")] >= 1
+    with pytest.raises(ContractViolation, match="unique_key"):
+        validation.validate_first_last_teams(spark, folder, strict=True)
