@@ -86,15 +86,16 @@ def pivot_values(
     values: Sequence[str],
     value_column: str,
 ) -> DataFrame:
-    """Long to wide: one column per listed pivot value, NULL for a missing cell.
+    """Long to wide: the mean of ``value_column`` per row key and listed pivot value.
 
-    The values are passed in, so Spark runs no extra job to discover them and
+    A missing cell is NULL; a cell with one row holds that row's value.  The
+    values are passed in, so Spark runs no extra job to discover them and
     every listed column exists even when no row carries that value.
     """
     return (
         df.groupBy(*row_key)
         .pivot(pivot_column, list(values))
-        .agg(F.first(quoted(value_column)))
+        .agg(F.avg(quoted(value_column)))
     )
 
 
