@@ -121,7 +121,12 @@ def top_cohort_means(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP
 
 
 def top_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The Pitching report (display names), ordered by Year and Player."""
+    """The Pitching report (display names).
+
+    Unordered: the published file and the report job order the rows by Year
+    and Player where they hand them out, so materialising the report needs
+    no global sort.
+    """
     top = top_regular_pitchers(pitching, pitching_post, k)
     with_means = attach_group_means(
         top,
@@ -143,7 +148,7 @@ def top_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K)
             ("cohort_post_era", "Post-season ERA", "double"),
             ("cohort_post_ratio", "Post-season Win/Loss", "double"),
         ],
-    ).orderBy("Year", "Player")
+    )
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

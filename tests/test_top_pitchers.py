@@ -51,7 +51,6 @@ def test_report_k10(spark, tables):
         (2000, "a", *expected_2000), (2000, "b", *expected_2000), (2000, "c", *expected_2000),
         (2001, "a", 4.0, None, 3.0, 1.0),
     ]
-    assert [(r.Year, r.Player) for r in report.collect()] == [(2000, "a"), (2000, "b"), (2000, "c"), (2001, "a")]
 
 
 def test_rank_order(spark, tables):
@@ -117,3 +116,11 @@ def test_distributed_numbering_matches_a_window(spark):
     expected = rows(number_within_group(df, ["yearID"], order))
     assert rows(number_in_order(df, ["yearID"], order, partitions=7, bounded_groups=True)) == expected
     assert rows(number_in_order(df, ["yearID"], order)) == expected
+
+
+def test_report_job_orders_rows(spark, data_root):
+    import os
+
+    report = m.top_pitchers_report(spark, os.path.join(data_root, "sf0.01"))
+    keys = [(r.Year, r.Player) for r in report.collect()]
+    assert keys == sorted(keys)
