@@ -29,9 +29,11 @@ def publish_single_csv(
 ) -> str:
     """Publish ``df`` as ``<folder>/<name>`` with a header line and return its path.
 
-    With ``order_by`` the rows are written in that order.  Raise :class:`PublishError` when staging does not
-    produce exactly one data file or the rename fails; an older file of the same
-    name is replaced only once the new one is staged, in one rename.
+    With ``order_by`` the rows are written in that order.  Raise
+    :class:`PublishError` when staging does not produce exactly one data file
+    or the rename fails; an older file of the same name is replaced only once
+    the new one is staged, in one rename.  The staging folder is removed on
+    every path.
     """
     paths = HadoopPaths(df.sparkSession)
     folder = folder.rstrip("/")
@@ -46,18 +48,29 @@ def publish_single_csv(
     try:
         single.write.mode("errorifexists").option("header", True).csv(staging)
     except Exception as exc:
+        _discard(paths, staging)
         raise PublishError(f"staging {name!r} in {staging} failed: {exc}") from exc
 
-    if not paths.exists(staging):
-        raise PublishError(f"staging folder {staging} was not created")
-    parts = [n for n in paths.list_names(staging) if not n.startswith(MARKER_PREFIXES)]
-    if len(parts) != 1:
-        raise PublishError(f"expected one data file in {staging}, found {len(parts)}: {parts}")
-
     try:
-        paths.replace(f"{staging}/{parts[0]}", target)
-    except Exception as exc:
-        raise PublishError(f"could not move the staged file onto {target}: {exc}") from exc
-    paths.drop_checksum(target)
-    paths.delete(staging, recursive=True)
+        if not paths.exists(staging):
+            raise PublishError(f"staging folder {staging} was not created")
+        parts = [n for n in paths.list_names(staging) if not n.startswith(MARKER_PREFIXES)]
+        if len(parts) != 1:
+            raise PublishError(f"expected one data file in {staging}, found {len(parts)}: {parts}")
+        try:
+            paths.replace(f"{staging}/{parts[0]}", target)
+        except Exception as exc:
+            raise PublishError(f"could not move the staged file onto {target}: {exc}") from exc
+        paths.drop_checksum(target)
+    finally:
+        _discard(paths, staging)
     return target
+
+
+def _discard(paths: HadoopPaths, staging: str) -> None:
+    """Remove the staging folder this publish created, if it exists."""
+    try:
+        if paths.exists(staging):
+            paths.delete(staging, recursive=True)
+    except Exception:
+        pass
