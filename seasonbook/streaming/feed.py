@@ -25,11 +25,25 @@ SNAPSHOT_SCHEMA = StructType(
 )
 
 
-def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landing folder as a stream of rows with the feed's declared schema."""
+def feed_stream(
+    spark: SparkSession,
+    landing: str,
+    max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
+) -> DataFrame:
+    """The landing folder as a stream of rows with the feed's declared schema.
+
+    Spark's file source skips files whose modification time is more than
+    ``maxFileAge`` (one week by default) older than the newest file it has
+    seen.  Files that land late keep their own, newer time and are read;
+    raise ``max_file_age`` (for example ``"365d"``) when files are copied in
+    with their original times preserved.
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_file_age:
+        reader = reader.option("maxFileAge", max_file_age)
     return reader.parquet(landing)
 
 
@@ -39,6 +53,7 @@ def ingest_feed(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Append every newly landed file to the Parquet table at ``table``.
 
@@ -47,7 +62,7 @@ def ingest_feed(
     never written twice.  Returns the table as committed so far.
     """
     query = (
-        feed_stream(spark, landing, max_files_per_trigger)
+        feed_stream(spark, landing, max_files_per_trigger, max_file_age)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table)
@@ -79,6 +94,7 @@ def running_era_by_year(
     snapshot: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    max_file_age: str | None = None,
 ) -> DataFrame:
     """Update the running mean ERA per season and republish it as CSV after each batch.
 
@@ -87,7 +103,7 @@ def running_era_by_year(
     latest published snapshot read back with its schema.
     """
     query = (
-        era_by_year(feed_stream(spark, landing, max_files_per_trigger))
+        era_by_year(feed_stream(spark, landing, max_files_per_trigger, max_file_age))
         .writeStream.outputMode("complete")
         .foreachBatch(_republish(snapshot))
         .option("checkpointLocation", checkpoint)

@@ -49,3 +49,20 @@ def test_running_mean_equals_batch_mean_after_restarts(spark, feed, base):
     header = [n for n in os.listdir(snapshot) if n.startswith("part-")]
     with open(os.path.join(snapshot, header[0])) as handle:
         assert handle.readline().strip() == "yearID,avg(ERA)"
+
+
+def test_old_file_times_are_read_with_a_larger_max_file_age(spark, feed, base):
+    landing, table, checkpoint = f"{base}/landing", f"{base}/table", f"{base}/checkpoint"
+    early, middle, late = waves(feed)
+    early.write.mode("append").parquet(landing)
+    ingest_feed(spark, landing, table, checkpoint, max_file_age="3650d")
+    # the later waves are copied in with file times ten days older than the first wave
+    late.unionByName(middle).write.parquet(f"{base}/staged")
+    first_file = next(n for n in os.listdir(landing) if n.endswith(".parquet"))
+    old = os.path.getmtime(os.path.join(landing, first_file)) - 10 * 86400
+    for name in os.listdir(f"{base}/staged"):
+        if name.endswith(".parquet"):
+            os.utime(os.path.join(f"{base}/staged", name), (old, old))
+            os.link(os.path.join(f"{base}/staged", name), os.path.join(landing, "late-" + name))
+    landed = ingest_feed(spark, landing, table, checkpoint, max_file_age="3650d")
+    assert rows(landed) == rows(feed)
