@@ -25,14 +25,15 @@ def rows_at_group_max(df: DataFrame, group: Sequence[str], value: str) -> DataFr
 
     The maximum is aggregated (partial aggregation keeps the shuffle to one
     row per group and task) and semi-joined back, rather than computed with a
-    window that would move every row of a group into one task.
+    window that would move every row of a group into one task.  A NULL
+    group key forms its own group; a NULL value never equals the maximum.
     """
     top = df.groupBy(*[quoted(g).alias(f"__g{i}") for i, g in enumerate(group)]).agg(
         F.max(quoted(value)).alias("__group_max")
     )
     condition = reduce(
         lambda a, b: a & b,
-        [df[g] == top[f"__g{i}"] for i, g in enumerate(group)]
+        [df[g].eqNullSafe(top[f"__g{i}"]) for i, g in enumerate(group)]
         + [df[value] == top["__group_max"]],
     )
     return df.join(top, condition, "left_semi")

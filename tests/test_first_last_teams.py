@@ -31,3 +31,10 @@ def test_last_rank_and_ties(spark, teams):
     assert rows(m.year_last_rank(teams)) == [(2000, 3), (2001, 1)]
     assert rows(m.last_place_teams(teams)) == [("A", 2001, 1, 5500), ("C", 2000, 3, 5200), ("G", 2000, 3, 4000)]
     assert rows(m.first_place_teams(teams)) == [("A", 2000, 1, 5000), ("A", 2001, 1, 5500), ("D", 2000, 1, 5300)]
+
+
+def test_group_max_keeps_a_null_group(spark):
+    from seasonbook.operators.joins import rows_at_group_max
+
+    df = spark.createDataFrame([(None, 1), (None, 3), (1, 2), (1, None)], "g int, v int")
+    assert rows(rows_at_group_max(df, ["g"], "v")) == [(1, 2), (None, 3)]
