@@ -18,3 +18,18 @@ def test_reports_validate_and_profile_commands(spark, data_root, scratch, capsys
 def test_validate_command_fails_on_repeated_teams(spark, data_root):
     # the odd tables repeat team rows at first and last place
     assert main(["validate", "--tables", os.path.join(data_root, "odd"), "--no-sizing"], spark) == 1
+
+
+def test_streaming_commands(spark, data_root, scratch, capsys):
+    from seasonbook.sources.tables import read_season_table
+
+    base = os.path.join(scratch, f"cli-stream-{uuid.uuid4().hex[:8]}")
+    feed = read_season_table(spark, os.path.join(data_root, "sf0.001"), "pitching_feed")
+    feed.write.parquet(f"{base}/landing")
+    assert main(["ingest-feed", "--landing", f"{base}/landing", "--table", f"{base}/table",
+                 "--checkpoint", f"{base}/c1"], spark) == 0
+    assert main(["era-by-year", "--landing", f"{base}/landing", "--snapshot", f"{base}/snapshot",
+                 "--checkpoint", f"{base}/c2"], spark) == 0
+    printed = capsys.readouterr().out
+    assert f"{base}/table: {feed.count()} rows" in printed
+    assert "avg_ERA" in printed
