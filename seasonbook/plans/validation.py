@@ -16,7 +16,8 @@ from seasonbook.contracts.model import get_contract
 from seasonbook.errors import ContractViolation
 from seasonbook.plans import first_last_teams, hof_allstar, salary_by_role, top_pitchers
 from seasonbook.plans.publishing import check_and_publish
-from seasonbook.workspace import published_folder
+from seasonbook.sources.report_csv import read_report_csv
+from seasonbook.workspace import fresh_folder, published_folder
 
 # The four reports in the order a full run builds them:
 # (contract name, report builder of (spark, folder), publish sort order).
@@ -84,6 +85,34 @@ def validate_all_reports(spark: SparkSession, folder: str) -> DataFrame:
     return result
 
 
+FINDINGS_BY_REPORT_SCHEMA = "report string, check string, column string, violations bigint"
+
+
+def published_reports_recheck(spark: SparkSession, folder: str, output_folder: str | None = None) -> DataFrame:
+    """Run all reports, then read each published file back typed and check it again.
+
+    A CSV round trip turns empty fields into NULL and keeps no non-NULL
+    guarantee, so the files consumers read get their own check.  One row per
+    finding of every published report, tagged with its contract name; reports
+    the run did not publish are absent.
+    """
+    output_folder = fresh_folder(spark, "recheck") if output_folder is None else output_folder
+    status = run_all_reports(spark, folder, output_folder).collect()
+    parts = [
+        check_report(read_report_csv(spark, row.published, get_contract(row.report)), row.report).select(
+            F.lit(row.report).alias("report"), "*"
+        )
+        for row in status
+        if row.status == "published"
+    ]
+    if not parts:
+        return spark.createDataFrame([], FINDINGS_BY_REPORT_SCHEMA)
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 RUN_SCHEMA = "report string, step int, status string, rows bigint, failed_checks string, published string"
 
 
@@ -192,3 +221,17 @@ VALIDATE_ALL_REPORTS_SQL = " UNION ALL ".join(
         (first_last_teams.CONTRACT_NAME, VALIDATE_FIRST_LAST_TEAMS_SQL),
     ]
 )
+
+# Findings of the reports a full run publishes: those before the first report
+# with a failed check.
+PUBLISHED_REPORTS_RECHECK_SQL = f"""
+WITH f AS ({VALIDATE_ALL_REPORTS_SQL}),
+     steps AS (SELECT * FROM (VALUES ('{salary_by_role.CONTRACT_NAME}', 1), ('{hof_allstar.CONTRACT_NAME}', 2),
+                                     ('{top_pitchers.CONTRACT_NAME}', 3), ('{first_last_teams.CONTRACT_NAME}', 4))
+               AS s(report, step)),
+     first_failed AS (SELECT coalesce(min(s.step), 5) AS step FROM f JOIN steps s ON f.report = s.report
+                      WHERE f.violations > 0)
+SELECT f.report, f."check", f."column", f.violations
+FROM f JOIN steps s ON f.report = s.report
+WHERE s.step < (SELECT step FROM first_failed)
+"""

@@ -51,6 +51,7 @@ CASES = {
     "validate_top_pitchers": (val.validate_top_pitchers, val.VALIDATE_TOP_PITCHERS_SQL),
     "validate_first_last_teams": (val.validate_first_last_teams, val.VALIDATE_FIRST_LAST_TEAMS_SQL),
     "validate_all_reports": (val.validate_all_reports, val.VALIDATE_ALL_REPORTS_SQL),
+    "published_reports_recheck": (val.published_reports_recheck, val.PUBLISHED_REPORTS_RECHECK_SQL),
 }
 
 
