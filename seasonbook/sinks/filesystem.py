@@ -27,9 +27,6 @@ class HadoopPaths:
     def list_names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs(folder).listStatus(self._path(folder))]
 
-    def mkdirs(self, folder: str) -> None:
-        self._fs(folder).mkdirs(self._path(folder))
-
     def rename(self, source: str, target: str) -> bool:
         return bool(self._fs(source).rename(self._path(source), self._path(target)))
 
@@ -64,7 +61,3 @@ class HadoopPaths:
         checksummed = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.ChecksumFileSystem")
         if checksummed.isInstance(fs):
             fs.getRawFileSystem().delete(fs.getChecksumFile(self._path(path)), False)
-
-    def qualify(self, path: str) -> str:
-        fs = self._fs(path)
-        return str(self._path(path).makeQualified(fs.getUri(), fs.getWorkingDirectory()))

@@ -30,14 +30,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable with the shared folder and return it."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder + "/rdd-checkpoints")
-    return folder
-
-
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path under the shared folder, one per call."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
