@@ -71,3 +71,43 @@ def test_last_place_aggregates_instead_of_a_window(tables):
     text = plan(first_last_teams.last_place_teams(tables.teams))
     assert "Window" not in text
     assert "LeftSemi" in text
+
+
+@contextlib.contextmanager
+def settings(spark, values):
+    old = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def test_a_hot_salary_key_is_split_across_tasks(spark):
+    # made-up rows: one player-season holds almost every salary row
+    appearances = spark.createDataFrame(
+        [(f"p{i % 50}", 2000, "T", 0, 0, 0, 0, 3) for i in range(200)] + [("hot", 2000, "T", 0, 0, 0, 0, 3)],
+        "playerID string, yearID int, teamID string, G_1B int, G_2B int, G_3B int, G_SS int, G_P int",
+    )
+    salaries = spark.createDataFrame(
+        [("hot", 2000, i) for i in range(20000)] + [(f"p{i}", 2000, i) for i in range(50)],
+        "playerID string, yearID int, salary bigint",
+    )
+    with settings(
+        spark,
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        },
+    ):
+        pairs = salary_by_role.salary_role_pairs(salaries, appearances)
+        assert len(pairs.collect()) == 20000 + 200
+        executed = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin(skew=true)" in executed
