@@ -31,10 +31,12 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--tables", required=True, help="folder holding the season tables")
     reports.add_argument("--output", help="folder to publish into (default: <checkpoint dir>/published)")
     reports.add_argument("--lenient", action="store_true", help="report a failed check instead of raising")
+    reports.add_argument("--contracts", help="contract JSON file (default: the packaged contracts)")
 
     validate = sub.add_parser("validate", help="check the four reports and list every finding")
     validate.add_argument("--tables", required=True)
     validate.add_argument("--all", action="store_true", help="list passing checks as well")
+    validate.add_argument("--contracts", help="contract JSON file (default: the packaged contracts)")
 
     profile = sub.add_parser("profile", help="NULL counts, row counts and repeated keys of the tables")
     profile.add_argument("--tables", required=True)
@@ -63,6 +65,12 @@ def _size(spark: SparkSession, tables: str) -> None:
     apply_settings(spark, recommended_settings(input_bytes(spark, tables), cores))
 
 
+def _contracts(path: str | None):
+    from seasonbook.contracts.model import load_contracts
+
+    return None if path is None else load_contracts(path)
+
+
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"seasonbook-{args.command}").getOrCreate()
@@ -72,13 +80,15 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     if args.command == "reports":
         from seasonbook.plans.validation import run_all_reports
 
-        status = run_all_reports(spark, args.tables, args.output, strict=not args.lenient)
+        status = run_all_reports(
+            spark, args.tables, args.output, strict=not args.lenient, contracts=_contracts(args.contracts)
+        )
         status.show(truncate=False)
         return 0 if status.where("status != 'published'").isEmpty() else 1
     if args.command == "validate":
         from seasonbook.plans.validation import validate_all_reports
 
-        findings = validate_all_reports(spark, args.tables)
+        findings = validate_all_reports(spark, args.tables, _contracts(args.contracts))
         failing = findings.where("violations > 0")
         (findings if args.all else failing).orderBy("report", "check", "column").show(1000, truncate=False)
         return 0 if failing.isEmpty() else 1

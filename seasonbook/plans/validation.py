@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook.contracts.checks import contract_findings, failed_findings
-from seasonbook.contracts.model import get_contract
+from seasonbook.contracts.model import Contract, get_contract
 from seasonbook.errors import ContractViolation
 from seasonbook.plans import first_last_teams, hof_allstar, salary_by_role, top_pitchers
 from seasonbook.plans.publishing import check_and_publish
@@ -29,14 +29,20 @@ REPORTS: list[tuple[str, Callable[[SparkSession, str], DataFrame], list[str]]] =
 ]
 
 
-def check_report(report: DataFrame, contract_name: str, strict: bool = False) -> DataFrame:
+def check_report(
+    report: DataFrame,
+    contract_name: str,
+    strict: bool = False,
+    contracts: dict[str, Contract] | None = None,
+) -> DataFrame:
     """Findings of ``report`` against the named contract, as a lazy DataFrame.
 
     The findings need one job over the report (its NULL and key checks); an
     unknown contract name raises before any work.  With ``strict`` the
-    findings are computed at once and a failure raises.
+    findings are computed at once and a failure raises.  ``contracts`` is a
+    registry from :func:`load_contracts`; the packaged one by default.
     """
-    contract = get_contract(contract_name)
+    contract = get_contract(contract_name, contracts)
     findings = contract_findings(report, contract)
     if strict:
         failed = failed_findings(findings.collect())
@@ -69,14 +75,16 @@ def validate_first_last_teams(spark: SparkSession, folder: str, strict: bool = F
     return check_report(report, first_last_teams.CONTRACT_NAME, strict)
 
 
-def validate_all_reports(spark: SparkSession, folder: str) -> DataFrame:
+def validate_all_reports(
+    spark: SparkSession, folder: str, contracts: dict[str, Contract] | None = None
+) -> DataFrame:
     """Findings of all four reports, each tagged with its contract name.
 
     Every report is checked even when an earlier one fails; nothing is
     published.  The four checks run as one job.
     """
     parts = [
-        check_report(build(spark, folder), name).select(F.lit(name).alias("report"), "*")
+        check_report(build(spark, folder), name, contracts=contracts).select(F.lit(name).alias("report"), "*")
         for name, build, _ in REPORTS
     ]
     result = parts[0]
@@ -117,7 +125,11 @@ RUN_SCHEMA = "report string, step int, status string, rows bigint, failed_checks
 
 
 def run_all_reports(
-    spark: SparkSession, folder: str, output_folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    folder: str,
+    output_folder: str | None = None,
+    strict: bool = False,
+    contracts: dict[str, Contract] | None = None,
 ) -> DataFrame:
     """Build, check and publish the four reports in order; stop at the first failure.
 
@@ -133,7 +145,7 @@ def run_all_reports(
             statuses.append((name, step, "not_run", None, None, None))
             continue
         frozen, outcome = check_and_publish(
-            build(spark, folder), get_contract(name), output_folder, order_by, strict=strict
+            build(spark, folder), get_contract(name, contracts), output_folder, order_by, strict=strict
         )
         if outcome.passed:
             statuses.append((name, step, "published", frozen.count(), None, outcome.published))

@@ -33,3 +33,22 @@ def test_streaming_commands(spark, data_root, scratch, capsys):
     printed = capsys.readouterr().out
     assert f"{base}/table: {feed.count()} rows" in printed
     assert "avg_ERA" in printed
+
+
+def test_validate_with_a_contract_file(spark, data_root, tmp_path):
+    import json
+
+    from seasonbook.contracts.model import load_contracts
+
+    # a stricter made-up contract: AverageSalaries must also carry a Notes column
+    registry = {
+        name: {"expected_columns": list(c.columns), "expected_types": dict(c.types), "key_columns": list(c.key)}
+        for name, c in load_contracts().items()
+    }
+    registry["AverageSalaries"]["expected_columns"].append("Notes")
+    registry["AverageSalaries"]["expected_types"]["Notes"] = "string"
+    path = tmp_path / "contracts.json"
+    path.write_text(json.dumps(registry))
+    tables = os.path.join(data_root, "sf0.01")
+    assert main(["validate", "--tables", tables, "--no-sizing", "--contracts", str(path)], spark) == 1
+    assert main(["validate", "--tables", tables, "--no-sizing"], spark) == 0
