@@ -40,14 +40,18 @@ def rows_at_group_max(df: DataFrame, group: Sequence[str], value: str) -> DataFr
 
 
 def attach_group_means(
-    df: DataFrame, group: Sequence[str], columns: dict[str, str]
+    df: DataFrame, group: Sequence[str], columns: dict[str, str], order: Sequence[str] = ()
 ) -> DataFrame:
     """Add, on every row, the mean of each source column over the row's group.
 
-    ``columns`` maps a source column to the name of its group mean.  Meant for
-    small groups (a top-k cohort); use an aggregate and a join for large ones.
+    ``columns`` maps a source column to the name of its group mean.  With
+    ``order`` (a unique key within the group) the values are summed in that
+    order, so the means are the same bits on every run.  Meant for small
+    groups (a top-k cohort); use an aggregate and a join for large ones.
     """
     window = Window.partitionBy(*group)
+    if order:
+        window = window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.select(
         "*", *[F.avg(quoted(src)).over(window).alias(dst) for src, dst in columns.items()]
     )

@@ -185,14 +185,17 @@ WHERE r.role IS NOT NULL
 
 SALARY_MEANS_BY_YEAR_ROLE_SQL = f"""
 WITH pairs AS ({SALARY_ROLE_PAIRS_SQL})
-SELECT yearID, role, avg(salary) AS avg_salary, count(salary) AS pairs
+SELECT yearID, role, CAST(sum(salary) AS DOUBLE) / NULLIF(count(salary), 0) AS avg_salary,
+       count(salary) AS pairs
 FROM pairs GROUP BY yearID, role
 """
 
 AVERAGE_SALARIES_SQL = f"""
 WITH pairs AS ({SALARY_ROLE_PAIRS_SQL})
 SELECT CAST(yearID AS INTEGER) AS Year,
-       avg(CASE WHEN role = 'Fielding' THEN salary END) AS Fielding,
-       avg(CASE WHEN role = 'Pitching' THEN salary END) AS Pitching
+       CAST(sum(CASE WHEN role = 'Fielding' THEN salary END) AS DOUBLE)
+           / NULLIF(count(CASE WHEN role = 'Fielding' THEN salary END), 0) AS Fielding,
+       CAST(sum(CASE WHEN role = 'Pitching' THEN salary END) AS DOUBLE)
+           / NULLIF(count(CASE WHEN role = 'Pitching' THEN salary END), 0) AS Pitching
 FROM pairs GROUP BY yearID
 """

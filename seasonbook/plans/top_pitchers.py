@@ -106,17 +106,22 @@ def top_regular_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int =
 
 
 def top_cohort_means(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K) -> DataFrame:
-    """(yearID, four means, pitchers) over each season's top ``k``."""
-    return (
-        top_regular_pitchers(pitching, pitching_post, k)
-        .groupBy("yearID")
-        .agg(
-            F.avg("era").alias("avg_era"),
-            F.avg("win_ratio").alias("avg_win_ratio"),
-            F.avg("post_era").alias("avg_post_era"),
-            F.avg("post_win_ratio").alias("avg_post_win_ratio"),
-            F.count(F.lit(1)).alias("pitchers"),
-        )
+    """(yearID, four means, pitchers) over each season's top ``k``.
+
+    The means are taken over the cohort in player order, the same values the
+    Pitching report repeats on each row.
+    """
+    top = top_regular_pitchers(pitching, pitching_post, k)
+    means = {
+        "era": "avg_era",
+        "win_ratio": "avg_win_ratio",
+        "post_era": "avg_post_era",
+        "post_win_ratio": "avg_post_win_ratio",
+    }
+    with_means = attach_group_means(top, ["yearID"], means, order=["playerID"])
+    return with_means.groupBy("yearID").agg(
+        *[F.first(name).alias(name) for name in means.values()],
+        F.count(F.lit(1)).alias("pitchers"),
     )
 
 
@@ -137,6 +142,7 @@ def top_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K)
             "post_era": "cohort_post_era",
             "post_win_ratio": "cohort_post_ratio",
         },
+        order=["playerID"],
     )
     return conform(
         with_means,
@@ -268,8 +274,9 @@ WHERE r.rank <= 10
 """
 
 TOP_COHORT_MEANS_SQL = f"""
-SELECT yearID, avg(era) AS avg_era, avg(win_ratio) AS avg_win_ratio,
-       avg(post_era) AS avg_post_era, avg(post_win_ratio) AS avg_post_win_ratio,
+SELECT yearID, avg(era ORDER BY playerID) AS avg_era, avg(win_ratio ORDER BY playerID) AS avg_win_ratio,
+       avg(post_era ORDER BY playerID) AS avg_post_era,
+       avg(post_win_ratio ORDER BY playerID) AS avg_post_win_ratio,
        count(*) AS pitchers
 FROM ({TOP10_REGULAR_PITCHERS_SQL}) GROUP BY yearID
 """
