@@ -39,6 +39,18 @@ def combined_era_mean(weight: Column | None = None) -> Column:
     return F.when(F.sum(F.col("era_inexact")) > 0, floating).otherwise(exact)
 
 
+def exact_era_mean(era: str = "ERA") -> Column:
+    """Mean ERA as one aggregate expression: exact when every value has a
+    whole-millionth form, else the plain double mean.
+
+    The result does not depend on the order rows arrive in or on how they are
+    split, which matters for a running aggregate fed by a stream.
+    """
+    value = quoted(era)
+    inexact = F.count_if(value.isNotNull() & era_units(value).isNull())
+    return F.when(inexact > 0, F.avg(value)).otherwise(exact_mean(F.sum(era_units(value)), F.count(value)))
+
+
 def pitching_totals(
     df: DataFrame, keys: Sequence[str], era: str = "ERA", wins: str = "W", losses: str = "L"
 ) -> DataFrame:

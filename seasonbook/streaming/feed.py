@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from seasonbook.operators.aggregates import exact_era_mean
 from seasonbook.sinks.csv_folder import write_csv_folder
 from seasonbook.sources.tables import TABLE_SCHEMAS
 
@@ -75,8 +76,12 @@ def ingest_feed(
 
 
 def era_by_year(stream: DataFrame) -> DataFrame:
-    """Running mean ERA per season; state is one sum and count per season."""
-    return stream.groupBy("yearID").agg(F.avg("ERA").alias(ERA_MEAN_LABEL))
+    """Running mean ERA per season; state is a few sums and counts per season.
+
+    The ERAs are summed exactly (in millionths), so neither arrival order nor
+    file boundaries change the result: it equals the mean over the whole table.
+    """
+    return stream.groupBy("yearID").agg(exact_era_mean("ERA").alias(ERA_MEAN_LABEL))
 
 
 def _republish(snapshot: str):
