@@ -25,7 +25,7 @@ def report_csv_folder_export(spark: SparkSession, folder: str) -> DataFrame:
     """Export AverageSalaries as a CSV folder, then read it back with contract types."""
     contract = get_contract(salary_by_role.CONTRACT_NAME)
     report = salary_by_role.salary_by_role_report_table(spark, folder)
-    target = write_csv_folder(report, fresh_folder(spark, "export-AverageSalaries"))
+    target = write_csv_folder(report, fresh_folder(spark, "export-AverageSalaries"), replace=True)
     return with_field_names(read_report_csv(spark, target, contract), contract)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv_folder(df: DataFrame, path: str) -> str:
-    """Replace ``path`` with one CSV part file per partition, each with a header.
+def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> str:
+    """Write ``df`` to ``path`` as one CSV part file per partition, each with a header.
 
     Every task writes its own part, so the write scales with the data; the
     Hadoop output committer publishes the parts when the job succeeds.  Works
-    for any Hadoop URI, object stores included.
+    for any Hadoop URI, object stores included.  By default an existing
+    ``path`` is an error; with ``replace`` its previous content is replaced,
+    which a caller should ask for only on a folder it owns.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
     return path

@@ -10,12 +10,15 @@ processing-time trigger instead to keep a query running.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from seasonbook.operators.aggregates import exact_era_mean
 from seasonbook.sinks.csv_folder import write_csv_folder
+from seasonbook.sinks.filesystem import HadoopPaths
 from seasonbook.sources.tables import TABLE_SCHEMAS
 
 FEED_SCHEMA: StructType = TABLE_SCHEMAS["pitching_feed"]
@@ -84,11 +87,16 @@ def era_by_year(stream: DataFrame) -> DataFrame:
     return stream.groupBy("yearID").agg(exact_era_mean("ERA").alias(ERA_MEAN_LABEL))
 
 
+SNAPSHOT_PREFIX = "batch-"
+
+
 def _republish(snapshot: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole result, so overwriting makes a
-        # replayed batch harmless.
-        write_csv_folder(batch.coalesce(1), snapshot)
+        # Complete mode hands over the whole result.  Each batch publishes a
+        # new version folder beside the earlier ones, so nothing is deleted
+        # and a replayed batch only adds an identical version.
+        version = f"{snapshot}/{SNAPSHOT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        write_csv_folder(batch.coalesce(1), version)
 
     return publish
 
@@ -104,8 +112,10 @@ def running_era_by_year(
     """Update the running mean ERA per season and republish it as CSV after each batch.
 
     The result has one row per season seen so far; there is no watermark, so a
-    late line of any season still updates that season's mean.  Returns the
-    latest published snapshot read back with its schema.
+    late line of any season still updates that season's mean.  Each batch
+    publishes the whole result as a new version folder under ``snapshot``
+    (``batch-<id>-<tag>``); readers take the newest complete one.  Returns
+    that latest snapshot read back with its schema.
     """
     query = (
         era_by_year(feed_stream(spark, landing, max_files_per_trigger, max_file_age))
@@ -119,7 +129,25 @@ def running_era_by_year(
     return read_era_snapshot(spark, snapshot)
 
 
+def latest_snapshot(spark: SparkSession, snapshot: str) -> str:
+    """The newest complete version folder under ``snapshot``."""
+    paths = HadoopPaths(spark)
+    versions = sorted(
+        name
+        for name in paths.list_names(snapshot)
+        if name.startswith(SNAPSHOT_PREFIX) and paths.exists(f"{snapshot}/{name}/_SUCCESS")
+    )
+    if not versions:
+        raise FileNotFoundError(f"no complete snapshot under {snapshot}")
+    return f"{snapshot}/{versions[-1]}"
+
+
 def read_era_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The published snapshot as (yearID, avg_ERA)."""
-    published = spark.read.schema(SNAPSHOT_SCHEMA).option("header", True).option("mode", "FAILFAST").csv(snapshot)
+    """The latest published snapshot as (yearID, avg_ERA)."""
+    published = (
+        spark.read.schema(SNAPSHOT_SCHEMA)
+        .option("header", True)
+        .option("mode", "FAILFAST")
+        .csv(latest_snapshot(spark, snapshot))
+    )
     return published.select("yearID", F.col(f"`{ERA_MEAN_LABEL}`").alias("avg_ERA"))

@@ -47,7 +47,9 @@ def test_single_file_publish_keeps_other_files(spark, folder, rankings):
 def test_csv_folder_export_round_trip(spark, folder, rankings):
     target = os.path.join(folder, "export")
     write_csv_folder(rankings.repartition(3), target)
-    write_csv_folder(rankings.repartition(2), target)  # replaces the folder
+    with pytest.raises(Exception):
+        write_csv_folder(rankings, target)  # an existing folder is kept unless replacing is asked for
+    write_csv_folder(rankings.repartition(2), target, replace=True)
     parts = [n for n in os.listdir(target) if n.startswith("part-")]
     assert parts
     for name in parts:

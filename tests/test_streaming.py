@@ -46,8 +46,11 @@ def test_running_mean_equals_batch_mean_after_restarts(spark, feed, base):
         result = running_era_by_year(spark, landing, snapshot, checkpoint, max_files_per_trigger=2)
     batch = feed.groupBy("yearID").agg(F.avg("ERA").alias("avg_ERA"))
     assert rows(result) == rows(batch)
-    header = [n for n in os.listdir(snapshot) if n.startswith("part-")]
-    with open(os.path.join(snapshot, header[0])) as handle:
+    versions = sorted(n for n in os.listdir(snapshot) if n.startswith("batch-"))
+    assert len(versions) >= 3  # one complete version per batch, none deleted
+    latest = os.path.join(snapshot, versions[-1])
+    part = next(n for n in os.listdir(latest) if n.startswith("part-"))
+    with open(os.path.join(latest, part)) as handle:
         assert handle.readline().strip() == "yearID,avg(ERA)"
 
 
