@@ -125,6 +125,37 @@ def key_bounds(spark: SparkSession, source: JdbcSource, table: str, column: str,
     return int(row["lo"]), int(row["hi"])
 
 
+def read_subquery(
+    spark: SparkSession,
+    source: JdbcSource,
+    subquery: str,
+    ranges: KeyRanges | None = None,
+    fetch_size: int = DEFAULT_FETCH_SIZE,
+    require_rows: bool = True,
+) -> DataFrame:
+    """Read a raw, parenthesised and aliased subquery such as ``(SELECT ...) t``.
+
+    The database runs the whole subquery; ``ranges`` splits the read on one
+    of its columns.  Errors are classified like :func:`read_extract`.
+    """
+    options = {**source.options(), "dbtable": subquery, "fetchsize": str(fetch_size)}
+    if ranges is not None:
+        options.update(ranges.options())
+    df = _load(spark, options, subquery)
+    if require_rows:
+        _require_rows(df, subquery)
+    return df
+
+
+def _require_rows(df: DataFrame, what: str) -> None:
+    try:
+        empty = df.isEmpty()
+    except Exception as exc:
+        raise classify_failure(exc)(f"reading {what} failed: {str(exc).splitlines()[0][:500]}") from exc
+    if empty:
+        raise EmptyInputError(f"the extract {what} returned no rows")
+
+
 def read_extract(
     spark: SparkSession,
     source: JdbcSource,
@@ -140,18 +171,7 @@ def read_extract(
     With ``ranges`` the read runs as parallel key-range queries.  With
     ``require_rows`` an empty result raises :class:`EmptyInputError`.
     """
-    options = {**source.options(), "dbtable": extract_sql(table, columns, where), "fetchsize": str(fetch_size)}
-    if ranges is not None:
-        options.update(ranges.options())
-    df = _load(spark, options, table)
-    if require_rows:
-        try:
-            empty = df.isEmpty()
-        except Exception as exc:
-            raise classify_failure(exc)(f"reading {table} failed: {str(exc).splitlines()[0][:500]}") from exc
-        if empty:
-            raise EmptyInputError(f"the extract of {table} returned no rows")
-    return df
+    return read_subquery(spark, source, extract_sql(table, columns, where), ranges, fetch_size, require_rows)
 
 
 def read_extract_in_ranges(

@@ -141,5 +141,9 @@ def test_jdbc_errors_are_told_apart(spark):
     }
     with pytest.raises(SourceConnectionError):
         read_extract(spark, source, "pitching", ["yearID"])
+    from seasonbook.sources.jdbc import read_subquery
+
+    with pytest.raises(SourceConnectionError):
+        read_subquery(spark, source, "(SELECT yearID FROM pitching WHERE ERA IS NOT NULL) p")
     assert classify_failure(RuntimeError("java.sql.SQLSyntaxErrorException: Table 'x' doesn't exist")) is SourceQueryError
     assert classify_failure(RuntimeError("SQLState: 08001 connection failed")) is SourceConnectionError
