@@ -83,3 +83,24 @@ def test_allstar_era_matches_pairwise_mean(spark, seed):
     for player, (era, n) in expected.items():
         assert got[player][1] == n
         assert (era is None and got[player][0] is None) or got[player][0] == pytest.approx(era, rel=1e-12)
+
+
+@pytest.mark.parametrize("seed", [8, 9, 10])
+def test_contract_findings_match_direct_counts(spark, seed):
+    from seasonbook.contracts import contract_findings, get_contract
+
+    rng = random.Random(seed)
+    rows = [
+        (rng.choice(["A", "B", None]), rng.choice([2000, 2001, None]), maybe(rng, rng.randrange(3), 0.2),
+         rng.choice([1, 2, None, 3]))
+        for _ in range(60)
+    ]
+    df = spark.createDataFrame(rows, "`Team ID` string, Year int, Rank int, `At Bats` int")
+    got = {(r.check, r.column): r.violations for r in contract_findings(df, get_contract("Rankings")).collect()}
+
+    columns = ["Team ID", "Year", "Rank", "At Bats"]
+    expected = {("columns", c): 0 for c in columns}
+    expected.update({("types", c): 0 for c in columns})
+    expected.update({("not_null", c): sum(1 for r in rows if r[i] is None) for i, c in enumerate(columns)})
+    expected[("unique_key", "Team ID,Year")] = len(rows) - len({(r[0], r[1]) for r in rows})
+    assert got == expected
