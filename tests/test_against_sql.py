@@ -9,6 +9,7 @@ import pytest
 
 from seasonbook.plans import first_last_teams as flt
 from seasonbook.plans import hof_allstar as hof
+from seasonbook.plans import pitching_seasons as ps
 from seasonbook.plans import profiling as prof
 from seasonbook.plans import salary_by_role as sal
 from seasonbook.plans import top_pitchers as top
@@ -52,6 +53,8 @@ CASES = {
     "validate_first_last_teams": (val.validate_first_last_teams, val.VALIDATE_FIRST_LAST_TEAMS_SQL),
     "validate_all_reports": (val.validate_all_reports, val.VALIDATE_ALL_REPORTS_SQL),
     "published_reports_recheck": (val.published_reports_recheck, val.PUBLISHED_REPORTS_RECHECK_SQL),
+    "pitcher_season_totals": (ps.pitcher_season_totals_job, ps.PITCHER_SEASON_TOTALS_SQL),
+    "feed_latest_lines": (ps.feed_latest_lines_job, ps.FEED_LATEST_LINES_SQL),
 }
 
 
