@@ -111,3 +111,11 @@ def test_a_hot_salary_key_is_split_across_tasks(spark):
         assert len(pairs.collect()) == 20000 + 200
         executed = pairs._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin(skew=true)" in executed
+
+
+def test_latest_feed_lines_aggregate_partially(tables):
+    from seasonbook.plans.pitching_seasons import feed_latest_lines
+
+    text = plan(feed_latest_lines(tables.pitching_feed))
+    assert "partial_max_by" in text
+    assert "Window" not in text
