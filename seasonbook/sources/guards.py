@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from seasonbook.errors import EmptyInputError
@@ -22,8 +24,15 @@ def require_rows(tables: dict[str, DataFrame]) -> None:
     """Raise :class:`EmptyInputError` naming every table in ``tables`` with no rows.
 
     Each probe stops at the first row it finds, so it reads one small slice
-    of a table however large the table is.
+    of a table however large the table is.  The probes are independent jobs
+    and are submitted together.
     """
-    empty = [name for name, df in tables.items() if df.isEmpty()]
+    names = list(tables)
+    if len(names) > 1:
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            found_empty = list(pool.map(lambda name: tables[name].isEmpty(), names))
+    else:
+        found_empty = [tables[name].isEmpty() for name in names]
+    empty = [name for name, is_empty in zip(names, found_empty) if is_empty]
     if empty:
         raise EmptyInputError(f"empty input: {', '.join(empty)} hold(s) no rows")
