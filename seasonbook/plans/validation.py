@@ -7,6 +7,7 @@ A check job returns its findings as rows ``(check, column, violations)``;
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,9 +84,12 @@ def validate_all_reports(
     Every report is checked even when an earlier one fails; nothing is
     published.  The four checks run as one job.
     """
+    # Building a report probes its inputs; the four builds are independent.
+    with ThreadPoolExecutor(max_workers=len(REPORTS)) as pool:
+        built = list(pool.map(lambda entry: entry[1](spark, folder), REPORTS))
     parts = [
-        check_report(build(spark, folder), name, contracts=contracts).select(F.lit(name).alias("report"), "*")
-        for name, build, _ in REPORTS
+        check_report(report, name, contracts=contracts).select(F.lit(name).alias("report"), "*")
+        for (name, _, _), report in zip(REPORTS, built)
     ]
     result = parts[0]
     for part in parts[1:]:
