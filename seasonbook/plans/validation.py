@@ -6,6 +6,7 @@ A check job returns its findings as rows ``(check, column, violations)``;
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -125,7 +126,10 @@ def published_reports_recheck(spark: SparkSession, folder: str, output_folder: s
     return result
 
 
-RUN_SCHEMA = "report string, step int, status string, rows bigint, failed_checks string, published string"
+RUN_SCHEMA = (
+    "report string, step int, status string, rows bigint, failed_checks string, published string, "
+    "seconds double"
+)
 
 
 def run_all_reports(
@@ -138,7 +142,8 @@ def run_all_reports(
     """Build, check and publish the four reports in order; stop at the first failure.
 
     Returns one status row per report: ``published``, ``failed`` (a check
-    failed, nothing was written) or ``not_run`` (an earlier report failed).
+    failed, nothing was written) or ``not_run`` (an earlier report failed),
+    with the wall-clock seconds each report took.
     With ``strict`` the first failure raises :class:`ContractViolation`.
     """
     output_folder = published_folder(spark) if output_folder is None else output_folder
@@ -146,16 +151,19 @@ def run_all_reports(
     stopped = False
     for step, (name, build, order_by) in enumerate(REPORTS, start=1):
         if stopped:
-            statuses.append((name, step, "not_run", None, None, None))
+            statuses.append((name, step, "not_run", None, None, None, None))
             continue
+        started = time.perf_counter()
         frozen, outcome = check_and_publish(
             build(spark, folder), get_contract(name, contracts), output_folder, order_by, strict=strict
         )
         if outcome.passed:
-            statuses.append((name, step, "published", frozen.count(), None, outcome.published))
+            rows = frozen.count()
+            took = time.perf_counter() - started
+            statuses.append((name, step, "published", rows, None, outcome.published, took))
         else:
             failed = ";".join(f"{c}({col})={v}" for c, col, v in outcome.failed)
-            statuses.append((name, step, "failed", None, failed, None))
+            statuses.append((name, step, "failed", None, failed, None, time.perf_counter() - started))
             stopped = True
     return spark.createDataFrame(statuses, RUN_SCHEMA)
 
