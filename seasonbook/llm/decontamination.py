@@ -135,15 +135,16 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, similarity
     items = _items(benchmark)
     windows = _windows(documents, _anchors(items, similarity), similarity).checkpoint()
     blocks = distance + 1
-    texts = windows.select("length", "words").distinct().withColumn("fingerprint", fingerprint_of("words"))
+    texts = windows.select("length", "words").distinct()
+    texts = texts.withColumn("fingerprint", fingerprint_of("words")).withColumn("shingles", shingles_of(F.col("words")))
     known = items.withColumn("item_fingerprint", fingerprint_of("item_words"))
     left = texts.select("*", F.explode(blocks_of("fingerprint", blocks)).alias("key"))
     right = known.select("*", F.explode(blocks_of("item_fingerprint", blocks)).alias("key"))
     near = left.join(right, ["length", "key"]).where(
         F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= distance
     )
-    pairs = near.select("length", "words", "item_id", "item_shingles").distinct()
-    verified = pairs.withColumn("similarity", weighted_similarity(shingles_of(F.col("words")), F.col("item_shingles"))).where(
+    pairs = near.select("length", "words", "item_id", "shingles", "item_shingles").distinct()
+    verified = pairs.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles"))).where(
         F.col("similarity") >= similarity
     )
     best = F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start")))
