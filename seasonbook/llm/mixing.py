@@ -128,7 +128,7 @@ def plan_mix(
     offsets = lanes.select("key", "lane", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")).join(plan, "key")
     in_lane = Window.partitionBy("key", "lane").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
 
-    def placed(rows: DataFrame) -> DataFrame:
+    def placed(rows: DataFrame, offsets: DataFrame) -> DataFrame:
         """``rows`` with the middle of each document on its source's line of words."""
         lined = rows.withColumn("end", F.sum("size").over(in_lane)).join(offsets, ["key", "lane"])
         return lined.withColumn("middle", F.col("offset") + F.col("end") - F.ceil(F.col("size") / 2))
@@ -147,7 +147,7 @@ def plan_mix(
         for k in range(STARTS)
     ]
     nearest = F.array_min(F.array(*(F.struct(miss.alias("miss"), F.first(begins(k)).alias("start")) for k, miss in enumerate(misses))))
-    starts = placed(narrow).groupBy("key").agg(nearest["start"].alias("start"))
+    starts = placed(narrow, offsets).groupBy("key").agg(nearest["start"].alias("start"))
 
     def part(turn: int) -> Column:
         at = place(turn, F.col("start"))
@@ -156,7 +156,7 @@ def plan_mix(
 
     uses = F.array_compact(F.array(*(part(turn) for turn in range(most))))
     return unpacked(
-        placed(keyed).join(starts, "key"), "row", documents.columns, {"source_size": F.col("source_size"), "target": F.col("target"), "uses": uses}
+        placed(keyed, offsets.join(starts, "key")), "row", documents.columns, {"source_size": F.col("source_size"), "target": F.col("target"), "uses": uses}
     )
 
 
