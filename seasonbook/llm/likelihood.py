@@ -153,11 +153,22 @@ def _count_words(texts: DataFrame) -> DataFrame:
 
 
 def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> Vocabulary:
-    """The ``size`` most frequent words of ``texts`` (text, as bytes), and how many others there are."""
-    counts = _count_words(texts).checkpoint()
-    total = counts.agg(F.count("*").alias("words"), F.coalesce(F.sum("n"), F.lit(0)).alias("n")).first()
-    frequent = [(bytes(row["word"]), row["n"]) for row in counts.orderBy(F.desc("n"), "word").limit(size).collect()]
-    return Vocabulary(frequent, total["words"] - len(frequent), total["n"] - sum(n for _, n in frequent))
+    """The most frequent words of ``texts`` (text, as bytes), at most ``size``, and how many others there are.
+
+    The cut lies between two levels of frequency, so no task and not the driver
+    gets more than ``size`` words.
+    """
+    counts = _count_words(texts).withColumn("level", F.floor(F.log2("n") * 16)).checkpoint()
+    levels = counts.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
+    taken, least = 0, None
+    for row in levels:
+        if taken + row["words"] > size:
+            break
+        taken, least = taken + row["words"], row["level"]
+    rest = [row for row in levels if least is None or row["level"] < least]
+    frequent = counts.where(F.col("level") >= least).collect() if taken else []
+    ordered = sorted(((bytes(row["word"]), row["n"]) for row in frequent), key=lambda word: (-word[1], word[0]))
+    return Vocabulary(ordered, sum(row["words"] for row in rest), sum(row["n"] for row in rest))
 
 
 def train(texts: DataFrame, vocabulary: Vocabulary, rounds: int = ROUNDS) -> WindowNetwork:

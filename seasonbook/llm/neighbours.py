@@ -88,7 +88,9 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) -> DataFrame:
+def nearest_vectors(
+    vectors: DataFrame, queries: DataFrame, count: int = 20, vector_values: int = VECTOR_VALUES, query_values: int = QUERY_VALUES
+) -> DataFrame:
     """The ``count`` vectors found nearest to each query: query_id, rank (from 1), vec_id and score (inner product).
 
     Both tables have vec_id (a whole number) and embedding.  A query never finds
@@ -96,17 +98,17 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20) ->
     are NULL, zero or hold a NULL or non-finite component take no part.  Ties go
     to the smaller vec_id.  Other columns are ignored.
 
-    Blocks of vectors meet blocks of queries, one pair to a task.
+    Blocks of vectors meet blocks of queries, one pair to a task; ``vector_values``
+    and ``query_values`` bound the numbers that a block holds.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0)
-    sizes = [
-        table.where(usable).agg(F.sum(F.size("embedding"))).first()[0] or 0 for table in (vectors, queries)
-    ]
-    blocks, query_blocks = max(1, -(-sizes[0] // VECTOR_VALUES)), max(1, -(-sizes[1] // QUERY_VALUES))
+    sizes = [table.where(usable).agg(F.sum(F.size("embedding"))).first()[0] or 0 for table in (vectors, queries)]
+    blocks, query_blocks = max(1, -(-sizes[0] // vector_values)), max(1, -(-sizes[1] // query_values))
 
     def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own)
+        # Both sides' block numbers need the same type, or equal ones land in different partitions.
+        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
         values = F.col("embedding").cast("array<double>").alias("embedding")
         return table.where(usable).select(F.col("vec_id").cast("long"), values, F.size("embedding").alias("size"), block, every)
