@@ -20,7 +20,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -53,11 +53,20 @@ def _parser() -> argparse.ArgumentParser:
     era.add_argument("--checkpoint", required=True)
     era.add_argument("--max-files-per-trigger", type=int)
 
+    for command in (ingest, era):
+        command.add_argument("--max-file-age", default="36500d", help="skip files dated this much before the newest one")
     for command in (reports, validate, profile):
         command.add_argument("--no-sizing", action="store_true", help="keep the session's shuffle settings")
     return parser
 
 
+def _print_all(table: DataFrame) -> None:
+    """Every row, tab-separated under the column names, fetched a partition at a time."""
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*("NULL" if value is None else value for value in row), sep="\t")
+
+
 def _size(spark: SparkSession, tables: str) -> None:
     from seasonbook.sizing import apply_settings, input_bytes, recommended_settings
 
@@ -83,14 +92,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
         status = run_all_reports(
             spark, args.tables, args.output, strict=not args.lenient, contracts=_contracts(args.contracts)
         )
-        status.show(truncate=False)
+        _print_all(status)
         return 0 if status.where("status != 'published'").isEmpty() else 1
     if args.command == "validate":
         from seasonbook.plans.validation import validate_all_reports
 
         findings = validate_all_reports(spark, args.tables, _contracts(args.contracts))
         failing = findings.where("violations > 0")
-        (findings if args.all else failing).orderBy("report", "check", "column").show(1000, truncate=False)
+        _print_all((findings if args.all else failing).orderBy("report", "check", "column"))
         return 0 if failing.isEmpty() else 1
     if args.command == "profile":
         from seasonbook.plans import profiling
@@ -98,23 +107,24 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
         tables = SeasonTables(spark, args.tables)
         frames = {name: tables[name] for name in SEASON_TABLES}
-        profiling.table_row_counts(frames).show(truncate=False)
-        profiling.null_counts_by_column(frames).where("nulls > 0").show(1000, truncate=False)
-        profiling.duplicate_team_seasons(tables.teams).show(truncate=False)
-        profiling.duplicate_pitching_stints(tables.pitching).show(truncate=False)
+        _print_all(profiling.table_row_counts(frames))
+        _print_all(profiling.null_counts_by_column(frames).where("nulls > 0"))
+        _print_all(profiling.duplicate_team_seasons(tables.teams))
+        _print_all(profiling.duplicate_pitching_stints(tables.pitching))
         return 0
     if args.command == "ingest-feed":
         from seasonbook.streaming import ingest_feed
 
-        table = ingest_feed(spark, args.landing, args.table, args.checkpoint, args.max_files_per_trigger)
+        table = ingest_feed(spark, args.landing, args.table, args.checkpoint, args.max_files_per_trigger, args.max_file_age)
         print(f"{args.table}: {table.count()} rows")
         return 0
     if args.command == "era-by-year":
         from seasonbook.streaming import running_era_by_year
 
-        running_era_by_year(
-            spark, args.landing, args.snapshot, args.checkpoint, args.max_files_per_trigger
-        ).orderBy("yearID").show(1000, truncate=False)
+        means = running_era_by_year(
+            spark, args.landing, args.snapshot, args.checkpoint, args.max_files_per_trigger, args.max_file_age
+        )
+        _print_all(means.orderBy("yearID"))
         return 0
     return 2
 

@@ -34,7 +34,7 @@ def combined_era_mean(weight: Column | None = None) -> Column:
     double mean, so NaN and infinities propagate as IEEE arithmetic says.
     """
     w = F.lit(1) if weight is None else weight
-    exact = exact_mean(F.sum(F.col("era_units") * w), F.sum(F.col("era_n") * w))
+    exact = exact_mean(F.sum(F.col("era_units").cast("decimal(38,0)") * w), F.sum(F.col("era_n") * w))
     floating = F.try_divide(F.sum(F.col("era_float") * w), F.sum(F.col("era_n") * w).cast("double"))
     return F.when(F.sum(F.col("era_inexact")) > 0, floating).otherwise(exact)
 

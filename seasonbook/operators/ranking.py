@@ -41,7 +41,6 @@ def number_in_order(
     order: Sequence[Column],
     name: str = "rank",
     partitions: int | None = None,
-    bounded_groups: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1, 2, 3 ... within each group in ``order``, for groups of any size.
 
@@ -52,22 +51,22 @@ def number_in_order(
     supplies each span's first position and the number of rows of its group in
     earlier partitions; the number is position - first + 1 + offset.
 
-    The span table has at most (partitions + groups) rows.  With
-    ``bounded_groups`` (the caller knows the group count is small, such as
-    seasons) it is broadcast, so the rows are shuffled only once.  NULL group
+    The positions are written to the shared checkpoint folder once and both
+    steps read them from there: range boundaries come from a sample, so sorting
+    twice could place rows differently.
+
+    The span table has at most (partitions + groups) rows.  NULL group
     keys form their own group.  ``order`` must end in a unique key so the
     numbering is deterministic.  ``partitions`` defaults to the session's
     shuffle partition count.
     """
     sort_keys = [*[F.col(g) for g in group], *order]
-    # An explicit partition count keeps adaptive execution from coalescing the
-    # range partitions, so both reads of them agree on every partition id.
     if not partitions:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(partitions, *sort_keys).sortWithinPartitions(*sort_keys)
     positioned = ordered.withColumn("__part", F.spark_partition_id()).withColumn(
         "__pos", F.monotonically_increasing_id()
-    )
+    ).checkpoint()
     spans = positioned.groupBy("__part", *group).agg(
         F.min("__pos").alias("__first"), F.count(F.lit(1)).alias("__rows")
     )
@@ -78,8 +77,6 @@ def number_in_order(
         "__first",
         F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset"),
     )
-    if bounded_groups:
-        offsets = F.broadcast(offsets)
     condition = positioned["__part"] == offsets["__span_part"]
     for i, g in enumerate(group):
         condition = condition & positioned[g].eqNullSafe(offsets[f"__span_g{i}"])

@@ -104,7 +104,7 @@ def salary_means_by_year_role(salaries: DataFrame, appearances: DataFrame) -> Da
     ).where(F.col("r.n") > 0)
     return by_role.groupBy("yearID", F.col("r.role").alias("role")).agg(
         F.try_divide(
-            F.sum(F.col("salary_sum") * F.col("r.n")).cast("double"),
+            F.sum(F.col("salary_sum").cast("decimal(38,0)") * F.col("r.n")).cast("double"),
             F.sum(F.col("salary_n") * F.col("r.n")).cast("double"),
         ).alias("avg_salary"),
         F.sum(F.col("salary_n") * F.col("r.n")).cast("bigint").alias("pairs"),

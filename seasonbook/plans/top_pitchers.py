@@ -90,7 +90,7 @@ def pitcher_year_rank(pitching: DataFrame, pitching_post: DataFrame) -> DataFram
     small, which keeps the span table broadcastable.
     """
     metrics = regular_pitcher_metrics(pitching, pitching_post).drop("rows")
-    return number_in_order(metrics, ["yearID"], rank_order(), bounded_groups=True)
+    return number_in_order(metrics, ["yearID"], rank_order())
 
 
 def top_regular_pitchers(pitching: DataFrame, pitching_post: DataFrame, k: int = TOP_K) -> DataFrame:

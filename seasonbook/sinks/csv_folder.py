@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
+# Strings keep the blanks around them.
+WRITE_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> str:
     """Write ``df`` to ``path`` as one CSV part file per partition, each with a header.
 
@@ -14,5 +18,5 @@ def write_csv_folder(df: DataFrame, path: str, replace: bool = False) -> str:
     ``path`` is an error; with ``replace`` its previous content is replaced,
     which a caller should ask for only on a folder it owns.
     """
-    df.write.mode("overwrite" if replace else "errorifexists").option("header", True).csv(path)
+    df.write.mode("overwrite" if replace else "errorifexists").options(**WRITE_OPTIONS).csv(path)
     return path

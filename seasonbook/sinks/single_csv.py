@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from seasonbook.errors import PublishError
 from seasonbook.functions.names import quoted
+from seasonbook.sinks.csv_folder import WRITE_OPTIONS
 from seasonbook.sinks.filesystem import HadoopPaths
 
 # Names Spark's committers leave next to data files.
@@ -46,7 +47,7 @@ def publish_single_csv(
     if order_by:
         single = single.sortWithinPartitions(*[quoted(c) for c in order_by])
     try:
-        single.write.mode("errorifexists").option("header", True).csv(staging)
+        single.write.mode("errorifexists").options(**WRITE_OPTIONS).csv(staging)
     except Exception as exc:
         _discard(paths, staging)
         raise PublishError(f"staging {name!r} in {staging} failed: {exc}") from exc

@@ -22,6 +22,9 @@ MIB = 1024 * 1024
 TARGET_PARTITION_BYTES = 128 * MIB
 
 
+PARTITIONS_PER_CORE = 4
+
+
 def input_bytes(spark: SparkSession, folder: str, tables: Iterable[str] = SEASON_TABLES) -> int:
     """Total stored size of ``tables`` in ``folder``, from file system metadata only."""
     jvm = spark.sparkContext._jvm
@@ -39,11 +42,13 @@ def recommended_settings(total_input_bytes: int, total_cores: int) -> dict[str,
     """Settings for a run reading ``total_input_bytes`` on ``total_cores`` executor cores.
 
     Shuffle partitions: enough for about ``TARGET_PARTITION_BYTES`` of input
-    each, and at least one per core so every core has work.  Streaming state
+    each, at least one per core so every core has work, and a few per core at
+    most: Spark's driver tracks a block per map task and partition.  Streaming state
     keeps the count it starts with, so small inputs should not start with
     more partitions than cores.
     """
-    partitions = max(total_cores, math.ceil(total_input_bytes / TARGET_PARTITION_BYTES))
+    wanted = math.ceil(total_input_bytes / TARGET_PARTITION_BYTES)
+    partitions = max(total_cores, min(wanted, PARTITIONS_PER_CORE * total_cores))
     target = f"{TARGET_PARTITION_BYTES // MIB}m"
     return {
         "spark.sql.adaptive.enabled": "true",

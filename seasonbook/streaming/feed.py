@@ -10,6 +10,7 @@ processing-time trigger instead to keep a query running.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ from seasonbook.sources.tables import TABLE_SCHEMAS
 FEED_SCHEMA: StructType = TABLE_SCHEMAS["pitching_feed"]
 # The published label of the running mean, as Spark names avg(ERA).
 ERA_MEAN_LABEL = "avg(ERA)"
+# Longer than any feed's history.
+ANY_AGE = "36500d"
 SNAPSHOT_SCHEMA = StructType(
     [StructField("yearID", IntegerType(), True), StructField(ERA_MEAN_LABEL, DoubleType(), True)]
 )
@@ -33,22 +36,18 @@ def feed_stream(
     spark: SparkSession,
     landing: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """The landing folder as a stream of rows with the feed's declared schema.
 
-    Spark's file source skips files whose modification time is more than
-    ``maxFileAge`` (one week by default) older than the newest file it has
-    seen.  Files that land late keep their own, newer time and are read;
-    raise ``max_file_age`` (for example ``"365d"``) when files are copied in
-    with their original times preserved.
+    Files count however old their modification time is: Spark's file source
+    would by default skip those dated a week before the newest one it has seen.
+    A shorter ``max_file_age`` (for example ``"365d"``) lets it forget old files.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if max_file_age:
-        reader = reader.option("maxFileAge", max_file_age)
-    return reader.parquet(landing)
+    return reader.option("maxFileAge", max_file_age).parquet(landing)
 
 
 def ingest_feed(
@@ -57,7 +56,7 @@ def ingest_feed(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Append every newly landed file to the Parquet table at ``table``.
 
@@ -95,8 +94,10 @@ def _republish(snapshot: str):
         # Complete mode hands over the whole result.  Each batch publishes a
         # new version folder beside the earlier ones, so nothing is deleted
         # and a replayed batch only adds an identical version.
-        version = f"{snapshot}/{SNAPSHOT_PREFIX}{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        write_csv_folder(batch.coalesce(1), version)
+        # Names sort by the time of publishing, as batch numbers start anew with
+        # each checkpoint.  The shuffle keeps the state updates parallel.
+        version = f"{snapshot}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{batch_id}-{uuid.uuid4().hex[:8]}"
+        write_csv_folder(batch.repartition(1), version)
 
     return publish
 
@@ -107,14 +108,14 @@ def running_era_by_year(
     snapshot: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    max_file_age: str | None = None,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
     """Update the running mean ERA per season and republish it as CSV after each batch.
 
     The result has one row per season seen so far; there is no watermark, so a
     late line of any season still updates that season's mean.  Each batch
     publishes the whole result as a new version folder under ``snapshot``
-    (``batch-<id>-<tag>``); readers take the newest complete one.  Returns
+    (``batch-<time>-<id>-<tag>``); readers take the newest complete one.  Returns
     that latest snapshot read back with its schema.
     """
     query = (
@@ -132,14 +133,10 @@ def running_era_by_year(
 def latest_snapshot(spark: SparkSession, snapshot: str) -> str:
     """The newest complete version folder under ``snapshot``."""
     paths = HadoopPaths(spark)
-    versions = sorted(
-        name
-        for name in paths.list_names(snapshot)
-        if name.startswith(SNAPSHOT_PREFIX) and paths.exists(f"{snapshot}/{name}/_SUCCESS")
-    )
-    if not versions:
-        raise FileNotFoundError(f"no complete snapshot under {snapshot}")
-    return f"{snapshot}/{versions[-1]}"
+    for name in sorted(paths.list_names(snapshot), reverse=True):
+        if name.startswith(SNAPSHOT_PREFIX) and paths.exists(f"{snapshot}/{name}/_SUCCESS"):
+            return f"{snapshot}/{name}"
+    raise FileNotFoundError(f"no complete snapshot under {snapshot}")
 
 
 def read_era_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:

@@ -55,7 +55,7 @@ def test_csv_folder_export_round_trip(spark, folder, rankings):
     for name in parts:
         with open(os.path.join(target, name)) as handle:
             first = handle.readline().strip()
-        assert first in ("Team ID,Year,Rank,At Bats", "")
+        assert first == "Team ID,Year,Rank,At Bats"
     assert rows(read_report_csv(spark, target, get_contract("Rankings"))) == rows(rankings)
 
 

@@ -7,7 +7,7 @@ def test_partitions_follow_input_size():
     small = recommended_settings(10 * MIB, total_cores=8)
     assert small["spark.sql.shuffle.partitions"] == "8"
     large = recommended_settings(100 * 1024**4, total_cores=8000)
-    assert int(large["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * MIB)
+    assert int(large["spark.sql.shuffle.partitions"]) == 32_000
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 

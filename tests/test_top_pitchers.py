@@ -114,7 +114,7 @@ def test_distributed_numbering_matches_a_window(spark):
     df = spark.createDataFrame(data, "yearID int, playerID string, era double, win_ratio double")
     order = [F.col("era").asc(), F.col("win_ratio").asc_nulls_first(), F.col("playerID").asc()]
     expected = rows(number_within_group(df, ["yearID"], order))
-    assert rows(number_in_order(df, ["yearID"], order, partitions=7, bounded_groups=True)) == expected
+    assert rows(number_in_order(df, ["yearID"], order, partitions=7)) == expected
     assert rows(number_in_order(df, ["yearID"], order)) == expected
 
 
