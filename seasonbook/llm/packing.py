@@ -32,7 +32,7 @@ BLOCK_IDS = 1 << 18
 #: Words whose ids a task remembers; beyond that it starts anew.
 KNOWN_WORDS = 500_000
 #: Documents encoded together.
-TOGETHER = 1024
+TOGETHER = 64
 
 
 def bits_needed(vocabulary: int) -> int:
