@@ -14,8 +14,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from seasonbook.llm.tables import read_table
 from seasonbook.workspace import fresh_folder
@@ -67,6 +70,10 @@ class WordEncoder:
     """Encodes texts as the tokenizer does, but each word between white space only once.
 
     Right for tokenizers that drop white space and never join characters across it.
+
+    Most words are letters with or without punctuation after them.  Where the
+    tokenizer splits these into the letters and the punctuation, its model gets
+    both directly, and each only once: "word", "Word" and "word," share their work.
     """
 
     #: Stands between words that are encoded together.
@@ -75,16 +82,53 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         ids = self._ids(self.mark)
         if len(ids) != 1:
             raise ValueError("the tokenizer has no single id for a zero character")
         self.mark_id = ids[0]
+        # The model spells each byte as one character: itself if printable, else the next one from 256 on.
+        printable = set(ByteLevel.alphabet())
+        hidden = [byte for byte in range(256) if chr(byte) not in printable]
+        self.spelling = {byte: 256 + k for k, byte in enumerate(hidden)}
+        splitter = self.tokenizer.pre_tokenizer
+        split = [piece for piece, _ in splitter.pre_tokenize_str("a\u00e9.,")] if splitter and self.tokenizer.normalizer else []
+        self.splits_punctuation = split == [self._spelled("a\u00e9"), ".,"]
+
+    def _spelled(self, piece: str) -> str:
+        return piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
 
     def _ids(self, text: bytes) -> np.ndarray:
         (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
         return np.array(found.ids, "<u4")
 
+    def _piece_ids(self, piece: str) -> bytes:
+        if piece not in self.pieces:
+            self.pieces[piece] = array("I", [token.id for token in self.tokenizer.model.tokenize(self._spelled(piece))]).tobytes()
+        return self.pieces[piece]
+
+    def _learn_lettered(self, words: list[bytes]) -> list[bytes]:
+        """Learn the words that are letters with or without punctuation after them; returns the others."""
+        lettered, others = [], []
+        for word in words:
+            text = word.decode()
+            letters = text.rstrip(punctuation)
+            if letters.isalpha():
+                lettered.append((word, letters, text[len(letters) :]))
+            else:
+                others.append(word)
+        if lettered:
+            normal = self.tokenizer.normalizer.normalize_str(" ".join(letters for _, letters, _ in lettered)).split(" ")
+            for (word, _, end), letters in zip(lettered, normal, strict=True):
+                if letters.isalpha():
+                    self.known[word] = self._piece_ids(letters) + (self._piece_ids(end) if end else b"")
+                else:
+                    others.append(word)
+        return others
+
     def _learn(self, words: list[bytes]) -> None:
+        if self.splits_punctuation:
+            words = self._learn_lettered(words)
         plain = [word for word in words if self.mark not in word]
         ids = self._ids((b" " + self.mark + b" ").join([*plain, b""]))
         start = 0
@@ -99,7 +143,7 @@ class WordEncoder:
         split = [text.split() for text in texts]
         unknown = set().union(*split).difference(self.known)
         if len(self.known) + len(unknown) > KNOWN_WORDS:
-            self.known = {}
+            self.known, self.pieces = {}, {}
             unknown = set().union(*split)
         if unknown:
             self._learn(list(unknown))
