@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from seasonbook.contracts.model import get_contract
 from seasonbook.operators.filters import keep_complete
 from seasonbook.operators.joins import rows_at_group_max
-from seasonbook.operators.shaping import conform, union_all
+from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
 from seasonbook.sources.guards import require_rows
 from seasonbook.sources.tables import SeasonTables
@@ -49,8 +49,16 @@ def last_place_teams(teams: DataFrame) -> DataFrame:
 
 
 def first_last_teams(teams: DataFrame) -> DataFrame:
-    """The Rankings report (display names): first places, then last places."""
-    both = union_all(first_place_teams(teams), last_place_teams(teams))
+    """The Rankings report (display names): first and last places.
+
+    One pass over the ranked rows: each meets its season's last place and is kept
+    once for every set it belongs to.  The last places are broadcast, as there
+    is one row per season.
+    """
+    last = year_last_rank(teams).select(F.col("yearID").alias("season"), "last_rank")
+    ranked = ranked_teams_rows(teams).join(F.broadcast(last), F.col("yearID").eqNullSafe(F.col("season")))
+    sets = F.array(F.col("Rank") == FIRST_PLACE, F.col("Rank") == F.col("last_rank"))
+    both = ranked.select("teamID", "yearID", "Rank", "AB", F.explode(sets).alias("belongs")).where("belongs")
     return conform(
         both,
         [("teamID", "Team ID", "string"), ("yearID", "Year", "int"), ("Rank", "Rank", "int"), ("AB", "At Bats", "int")],

@@ -56,7 +56,7 @@ def postseason_stints_distinct(pitching_post: DataFrame) -> DataFrame:
 
 def eligible_regular_rows(pitching: DataFrame, pitching_post: DataFrame) -> DataFrame:
     """Complete regular-season rows for the team a pitcher took to the post-season."""
-    return semi_join(complete_rows(pitching), complete_rows(pitching_post), STINT_KEYS)
+    return semi_join(complete_rows(pitching), postseason_stints_distinct(pitching_post), STINT_KEYS)
 
 
 def regular_stint_totals(pitching: DataFrame) -> DataFrame:

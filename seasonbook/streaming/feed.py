@@ -89,15 +89,22 @@ def era_by_year(stream: DataFrame) -> DataFrame:
 SNAPSHOT_PREFIX = "batch-"
 
 
+def new_version(snapshot: str, batch: int | str) -> str:
+    """A folder for the next version under ``snapshot``.
+
+    Names sort by the time of publishing, as batch numbers start anew with each
+    checkpoint.
+    """
+    return f"{snapshot}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{batch}-{uuid.uuid4().hex[:8]}"
+
+
 def _republish(snapshot: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over the whole result.  Each batch publishes a
         # new version folder beside the earlier ones, so nothing is deleted
         # and a replayed batch only adds an identical version.
-        # Names sort by the time of publishing, as batch numbers start anew with
-        # each checkpoint.  The shuffle keeps the state updates parallel.
-        version = f"{snapshot}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{batch_id}-{uuid.uuid4().hex[:8]}"
-        write_csv_folder(batch.repartition(1), version)
+        # The shuffle keeps the state updates parallel.
+        write_csv_folder(batch.repartition(1), new_version(snapshot, batch_id))
 
     return publish
 

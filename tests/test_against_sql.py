@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from seasonbook.plans import careers, payrolls, references
 from seasonbook.plans import first_last_teams as flt
 from seasonbook.plans import hof_allstar as hof
 from seasonbook.plans import pitching_seasons as ps
@@ -55,6 +56,10 @@ CASES = {
     "published_reports_recheck": (val.published_reports_recheck, val.PUBLISHED_REPORTS_RECHECK_SQL),
     "pitcher_season_totals": (ps.pitcher_season_totals_job, ps.PITCHER_SEASON_TOTALS_SQL),
     "feed_latest_lines": (ps.feed_latest_lines_job, ps.FEED_LATEST_LINES_SQL),
+    "player_career_summary": (careers.player_career_summary_job, careers.PLAYER_CAREER_SUMMARY_SQL),
+    "team_payroll_results": (payrolls.team_payroll_results_job, payrolls.TEAM_PAYROLL_RESULTS_SQL),
+    "unmatched_source_rows": (references.unmatched_source_rows_job, references.UNMATCHED_SOURCE_ROWS_SQL),
+    "role_salary_distribution": (payrolls.role_salary_distribution_job, payrolls.ROLE_SALARY_DISTRIBUTION_SQL),
 }
 
 
