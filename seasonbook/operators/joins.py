@@ -65,9 +65,8 @@ REPEAT_CHUNK = 1024
 def split_counts(df: DataFrame, count_column: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
     """Split each row's count into rows of at most ``chunk``, keeping the total.
 
-    Run before a join, this turns one hot (key, count) row into many rows of
-    bounded size, which the join (and adaptive skew handling) can spread over
-    tasks instead of expanding one huge count inside a single task.
+    This turns one huge count into many rows of bounded size, which can be
+    spread over tasks instead of expanding inside a single one.
     """
     n = quoted(count_column)
     pieces = F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))
@@ -88,3 +87,14 @@ def replicate_rows(df: DataFrame, count_column: str) -> DataFrame:
         *[quoted(c) for c in others],
         F.explode(F.array_repeat(F.lit(0), quoted(count_column).cast("int"))).alias("__copy"),
     ).drop("__copy")
+
+
+def replicate_evenly(df: DataFrame, count_column: str) -> DataFrame:
+    """Repeat each row ``count_column`` times, with the copies spread over all tasks.
+
+    A few small rows may stand for most of the output, and Spark balances tasks
+    by the bytes they read.  So the rows are split into chunks and dealt round
+    before they grow.
+    """
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return replicate_rows(split_counts(df, count_column).repartition(tasks), count_column)

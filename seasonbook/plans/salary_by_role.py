@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seasonbook.contracts.model import get_contract
 from seasonbook.functions.baseball import FIELDING_ROLE, PITCHING_ROLE, ROLES, appearance_role
 from seasonbook.operators.aggregates import pivot_values
-from seasonbook.operators.joins import replicate_rows, split_counts
+from seasonbook.operators.joins import replicate_evenly
 from seasonbook.operators.shaping import conform
 from seasonbook.plans.publishing import check_and_publish, with_field_names
 from seasonbook.sources.guards import require_rows
@@ -74,14 +74,13 @@ def salary_totals(salaries: DataFrame) -> DataFrame:
 def salary_role_pairs(salaries: DataFrame, appearances: DataFrame) -> DataFrame:
     """One row per (salary row, labelled appearance row) of the same player-season.
 
-    Labelled rows are counted per player-season and role first, the counts
-    are split into bounded chunks, the salary rows are joined to them, and
-    each joined row is repeated by its chunk size, which yields exactly the
-    bag of pairs with no row expanding into more than a chunk at once.
+    Labelled rows are counted per player-season and role first, and the salary
+    rows are joined to the counts.  Each joined row is then repeated by its
+    count, which yields exactly the bag of pairs; a player with very many of
+    them is spread over all tasks.
     """
-    chunks = split_counts(role_counts(appearances), "n")
-    joined = salaries.select("playerID", "yearID", "salary").join(chunks, KEYS)
-    return replicate_rows(joined, "n").select("playerID", "yearID", "salary", "role")
+    joined = salaries.select("playerID", "yearID", "salary").join(role_counts(appearances), KEYS)
+    return replicate_evenly(joined, "n").select("playerID", "yearID", "salary", "role")
 
 
 def salary_means_by_year_role(salaries: DataFrame, appearances: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from seasonbook.plans import careers, payrolls, references
+from seasonbook.plans import careers, exports, payrolls, references
 from seasonbook.plans import first_last_teams as flt
 from seasonbook.plans import hof_allstar as hof
 from seasonbook.plans import pitching_seasons as ps
@@ -18,6 +18,9 @@ from seasonbook.plans import validation as val
 from seasonbook.sources.tables import SEASON_TABLES
 
 CASES = {
+    "report_csv_folder_export": (exports.report_csv_folder_export, sal.AVERAGE_SALARIES_SQL),
+    "report_single_csv_publish": (exports.report_single_csv_publish, flt.RANKINGS_SQL),
+    "published_report_typed_read": (exports.published_report_typed_read, sal.AVERAGE_SALARIES_SQL),
     "appearance_roles": (sal.appearance_roles_job, sal.APPEARANCE_ROLES_SQL),
     "salary_role_pairs": (sal.salary_role_pairs_job, sal.SALARY_ROLE_PAIRS_SQL),
     "salary_means_by_year_role": (sal.salary_means_by_year_role_job, sal.SALARY_MEANS_BY_YEAR_ROLE_SQL),

@@ -5,6 +5,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from seasonbook.plans import first_last_teams, hof_allstar, profiling, salary_by_role, top_pitchers
 from seasonbook.sources.tables import SeasonTables
@@ -113,6 +114,25 @@ def test_a_hot_salary_key_is_split_across_tasks(spark):
     assert "SortMergeJoin(skew=true)" in executed
 
 
+def test_the_pairs_of_a_hot_player_are_spread_at_default_settings(spark):
+    appearances = spark.createDataFrame(
+        [("hot", 2000, "T", 0, 0, 0, 0, 3)] * 200,
+        "playerID string, yearID int, teamID string, G_1B int, G_2B int, G_3B int, G_SS int, G_P int",
+    )
+    salaries = spark.createDataFrame([("hot", 2000, 5)] * 400, "playerID string, yearID int, salary bigint")
+    pairs = salary_by_role.salary_role_pairs(salaries, appearances)
+    shares = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 80_000
+    assert max(shares) < 20_000
+
+
+def test_rankings_read_teams_twice_and_shuffle_only_the_last_places(tables):
+    text = plan(first_last_teams.first_last_teams(tables.teams))
+    assert text.count("teams.parquet") == 2
+    assert text.count("hashpartitioning(") == 1
+    assert "BroadcastHashJoin" in text
+
+
 def test_latest_feed_lines_aggregate_partially(tables):
     from seasonbook.plans.pitching_seasons import feed_latest_lines
 
