@@ -33,7 +33,7 @@ from seasonbook.workspace import fresh_folder
 END_ID = 1
 BLOCK_IDS = 1 << 18
 #: Words whose ids a task remembers; beyond that it starts anew.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 350_000
 #: Documents encoded together.
 TOGETHER = 64
 
