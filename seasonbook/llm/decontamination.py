@@ -29,8 +29,9 @@ ANCHORS_AT_ONCE = 500_000
 
 
 def words_of(text: Column) -> Column:
-    """Lower-case words between white space and common punctuation; a text without any has one empty word."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS)
+    """Lower-case words between white space and common punctuation."""
+    # A text that starts or ends with a separator has an empty piece there.
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def shingle_at(words: Column, place: Column) -> Column:

@@ -137,11 +137,13 @@ def test_benchmark_passages_are_found_and_clean_documents_stay(spark, documents,
     item = words(99, 60, "b")
     changed = item.split()
     changed[30] = "other"
-    texts = [f"{words(1, 50)} {item.upper()}, {words(2, 9)}", " ".join(changed), " ".join(item.split()[:20]), words(7, 300), None, ""]
+    short = "'" + words(98, 8, "c") + ".'"
+    texts = [f"{words(1, 50)} {item.upper()}, {words(2, 9)}", " ".join(changed), " ".join(item.split()[:20]), words(7, 300), None, "", "..."]
+    texts.append(f"{words(3, 20)} {short[1:-2]} {words(4, 20)}")
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None)], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "too short"), (3, None), (4, short)], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.start) for r in decontamination.contaminated_passages(table, benchmark).collect()}
-    assert found == {(0, 1, 50), (1, 1, 0)}
+    assert found == {(0, 1, 50), (1, 1, 0), (7, 4, 20)}
     kept = decontamination.remove_contaminated(documents, benchmark)
     assert kept.columns == documents.columns and kept.count() == documents.count()
     assert decontamination.contaminated_passages(nothing, benchmark).isEmpty()
