@@ -126,7 +126,7 @@ def plan_mix(
 
     earlier = Window.partitionBy("key").orderBy("lane").rowsBetween(Window.unboundedPreceding, -1)
     offsets = lanes.select("key", "lane", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("offset")).join(plan, "key")
-    in_lane = Window.partitionBy("key", "lane").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)
+    in_lane = Window.partitionBy("key", "lane").orderBy("order", "size").rowsBetween(Window.unboundedPreceding, 0)
 
     def placed(rows: DataFrame, offsets: DataFrame) -> DataFrame:
         """``rows`` with the middle of each document on its source's line of words."""
@@ -165,8 +165,10 @@ def mix_documents(documents: DataFrame, parts: int = 8, seed: int = 7) -> DataFr
 
     Rows of a part are together and in random order; columns are unchanged.
     """
-    rows = documents.select(packed(documents).alias("row"), "source", "doc_id", word_count(F.col("text")).alias("size"))
-    planned = plan_mix(rows, F.col("size"), F.col("doc_id"), parts=parts, seed=seed)
+    # Rows may share a doc_id: with the text, their order is the same each time.
+    identity = F.xxhash64("doc_id", "text").alias("identity")
+    rows = documents.select(packed(documents).alias("row"), "source", "doc_id", identity, word_count(F.col("text")).alias("size"))
+    planned = plan_mix(rows, F.col("size"), F.col("identity"), parts=parts, seed=seed)
     taken = planned.select("row", "doc_id", F.posexplode("uses").alias("turn", "part"))
     lane = F.pmod(F.xxhash64("doc_id", "turn"), F.lit(16))
     mixed = taken.repartition("part", lane).sortWithinPartitions("part", F.xxhash64("turn", "doc_id"))
