@@ -27,30 +27,30 @@ class HadoopPaths:
     def list_names(self, folder: str) -> list[str]:
         return [status.getPath().getName() for status in self._fs(folder).listStatus(self._path(folder))]
 
-    def rename(self, source: str, target: str) -> bool:
-        return bool(self._fs(source).rename(self._path(source), self._path(target)))
-
     def replace(self, source: str, target: str) -> None:
-        """Move ``source`` onto ``target``, replacing an existing ``target`` in one step.
+        """Put the file ``source`` in the place of ``target``, replacing an existing one in one step.
 
         Uses ``FileContext.rename`` with ``OVERWRITE``, which is atomic on HDFS.
-        File systems without a ``FileContext`` binding fall back to delete
-        then rename.
+        File systems without a ``FileContext`` binding, mostly object stores,
+        get a copy under the target's name and keep ``source``.
         """
         jvm = self._jvm
         try:
             context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(self._path(target).toUri(), self._conf)
         except Exception:
-            context = None
-        if context is not None:
-            options = self._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-            options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-            context.rename(self._path(source), self._path(target), options)
+            self.copy_onto(source, target)
             return
-        if self.exists(target) and not self.delete(target):
-            raise OSError(f"could not replace {target}")
-        if not self.rename(source, target):
-            raise OSError(f"could not move {source} onto {target}")
+        options = self._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        context.rename(self._path(source), self._path(target), options)
+
+    def copy_onto(self, source: str, target: str) -> None:
+        """Write the content of the file ``source`` to ``target``; object stores show it once it is complete."""
+        copied = self._jvm.org.apache.hadoop.fs.FileUtil.copy(
+            self._fs(source), self._path(source), self._fs(target), self._path(target), False, True, self._conf
+        )
+        if not copied:
+            raise OSError(f"could not copy {source} onto {target}")
 
     def delete(self, path: str, recursive: bool = False) -> bool:
         return bool(self._fs(path).delete(self._path(path), recursive))

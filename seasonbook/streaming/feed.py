@@ -98,13 +98,27 @@ def new_version(snapshot: str, batch: int | str) -> str:
     return f"{snapshot}/{SNAPSHOT_PREFIX}{time.time_ns():020d}-{batch}-{uuid.uuid4().hex[:8]}"
 
 
+def drop_superseded(spark: SparkSession, made: list[str]) -> None:
+    """Remove all but the newest two of the versions in ``made``, which the running job wrote itself.
+
+    The last but one stays for readers that opened it before the newest came.
+    """
+    while len(made) > 2:
+        HadoopPaths(spark).delete(made.pop(0), recursive=True)
+
+
 def _republish(snapshot: str):
+    made: list[str] = []
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         # Complete mode hands over the whole result.  Each batch publishes a
-        # new version folder beside the earlier ones, so nothing is deleted
-        # and a replayed batch only adds an identical version.
+        # new version folder beside the earlier ones, so a replayed batch only
+        # adds an identical version.
         # The shuffle keeps the state updates parallel.
-        write_csv_folder(batch.repartition(1), new_version(snapshot, batch_id))
+        version = new_version(snapshot, batch_id)
+        write_csv_folder(batch.repartition(1), version)
+        made.append(version)
+        drop_superseded(batch.sparkSession, made)
 
     return publish
 

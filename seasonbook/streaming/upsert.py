@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonbook.sinks.filesystem import HadoopPaths
-from seasonbook.streaming.feed import ANY_AGE, FEED_SCHEMA, feed_stream, latest_snapshot, new_version
+from seasonbook.streaming.feed import ANY_AGE, FEED_SCHEMA, drop_superseded, feed_stream, latest_snapshot, new_version
 
 STINT = ["playerID", "yearID", "stint"]
 #: What makes a line newer than another.
@@ -60,15 +60,24 @@ def upsert_feed(
 
     The first run starts from ``pitching``; later ones go on from the newest
     version.  Each batch writes the table as a new version folder, so readers
-    never see half a table, and a stop between two batches loses nothing.
+    never see half a table, and a stop between two batches loses nothing.  Of
+    the versions that one run writes, the newest two stay.
     """
+    made: list[str] = []
+
+    def write(table: DataFrame, batch: int | str) -> None:
+        version = new_version(snapshot, batch)
+        table.write.parquet(version)
+        made.append(version)
+        drop_superseded(spark, made)
+
     if not has_snapshot(spark, snapshot):
-        starting_table(pitching).write.parquet(new_version(snapshot, "start"))
+        write(starting_table(pitching), "start")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         table = session.read.parquet(latest_snapshot(session, snapshot))
-        upsert_lines(table, batch).write.parquet(new_version(snapshot, batch_id))
+        write(upsert_lines(table, batch), batch_id)
 
     query = (
         feed_stream(spark, landing, max_files_per_trigger, max_file_age)

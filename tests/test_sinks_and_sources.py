@@ -8,6 +8,7 @@ from seasonbook.contracts import get_contract
 from seasonbook.errors import ContractViolation, EmptyInputError, PublishError, SourceConnectionError
 from seasonbook.plans.publishing import check_and_publish
 from seasonbook.sinks import publish_single_csv, write_csv_folder
+from seasonbook.sinks.filesystem import HadoopPaths
 from seasonbook.sources.guards import require_non_empty, require_rows
 from seasonbook.sources.report_csv import read_report_csv
 from tests.conftest import rows
@@ -44,6 +45,14 @@ def test_single_file_publish_keeps_other_files(spark, folder, rankings):
     assert rows(back) == rows(rankings)
 
 
+def test_a_copied_file_takes_the_place_of_an_older_one(spark, folder):
+    for name, text in (("new", "new\n"), ("Rankings", "an older, longer file\n")):
+        with open(os.path.join(folder, name), "w") as handle:
+            handle.write(text)
+    HadoopPaths(spark).copy_onto(os.path.join(folder, "new"), os.path.join(folder, "Rankings"))
+    assert open(os.path.join(folder, "Rankings")).read() == "new\n"
+
+
 def test_csv_folder_export_round_trip(spark, folder, rankings):
     target = os.path.join(folder, "export")
     write_csv_folder(rankings.repartition(3), target)

@@ -47,13 +47,20 @@ def test_running_mean_equals_batch_mean_after_restarts(spark, feed, base):
     batch = feed.groupBy("yearID").agg(F.avg("ERA").alias("avg_ERA"))
     assert rows(result) == rows(batch)
     versions = sorted(n for n in os.listdir(snapshot) if n.startswith("batch-"))
-    assert len(versions) >= 3  # one complete version per batch, none deleted
+    assert len(versions) >= 3  # no run removes what an earlier one wrote
     latest = os.path.join(snapshot, versions[-1])
     part = next(n for n in os.listdir(latest) if n.startswith("part-"))
     with open(os.path.join(latest, part)) as handle:
         assert handle.readline().strip() == "yearID,avg(ERA)"
 
 
+def test_a_run_of_many_batches_leaves_its_newest_two_versions(spark, feed, base):
+    feed.repartition(4).write.parquet(f"{base}/landing")
+    result = running_era_by_year(spark, f"{base}/landing", f"{base}/snapshot", f"{base}/checkpoint", max_files_per_trigger=1)
+    assert rows(result) == rows(feed.groupBy("yearID").agg(F.avg("ERA").alias("avg_ERA")))
+    assert len(os.listdir(f"{base}/snapshot")) == 2
+
+
 def test_old_file_times_are_read_with_a_larger_max_file_age(spark, feed, base):
     landing, table, checkpoint = f"{base}/landing", f"{base}/table", f"{base}/checkpoint"
     early, middle, late = waves(feed)
