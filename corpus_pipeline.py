@@ -20,7 +20,7 @@ SHARDS = 8
 
 
 def identify_languages(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without a main language."""
+    """Drop documents without a letter and those that no language fits."""
     return keep_identified(documents)
 
 

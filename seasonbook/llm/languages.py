@@ -85,6 +85,16 @@ class LanguageModel:
             best, best_value = np.where(better[:, None], kept, best), np.where(better, value, best_value)
         return best
 
+    def fits(self, counts: np.ndarray, shares: np.ndarray, penalty: float) -> np.ndarray:
+        """Whether each row of ``counts`` looks like its mixture of languages rather than like trigrams drawn evenly.
+
+        Even trigrams must be likelier by as much as a further language must
+        gain, so a text too short to tell counts as fitting.
+        """
+        total = counts.sum(axis=1)
+        gain = (counts * np.log(np.maximum(shares @ self.grams, 1e-30) * GRAMS)).sum(axis=1, dtype=np.float64)
+        return gain >= -penalty * np.log(np.maximum(total, 1))
+
 
 def train(labelled: DataFrame) -> LanguageModel | None:
     """A model from every row of ``labelled`` (text, lang) whose text and lang are not NULL; None if there are none.
@@ -116,33 +126,38 @@ def train(labelled: DataFrame) -> LanguageModel | None:
 
 
 def _marked(rows: DataFrame, model: LanguageModel | None, penalty: float) -> DataFrame:
-    """``rows`` (row, text) as (row, lang_pred, score, shares)."""
+    """``rows`` (row, text) as (row, lang_pred, score, shares, fits).
+
+    ``fits`` is false for texts without a letter and for those that no set of
+    the model's languages explains; without a model every lettered text fits.
+    """
 
     def of_texts(texts: pa.Array) -> Iterator[tuple]:
         for start in range(0, len(texts), TOGETHER):
             counts = np.stack([gram_counts(text.as_py()) for text in texts[start : start + TOGETHER]])
+            lettered = counts.any(axis=1)
             if model is None:
-                yield from [(UNDETERMINED, 0.0, [])] * len(counts)
+                yield from ((UNDETERMINED, 0.0, [], bool(has_letter)) for has_letter in lettered)
                 continue
-            for lettered, shares in zip(counts.any(axis=1), model.shares(counts, penalty), strict=True):
-                if not lettered:
-                    yield UNDETERMINED, 0.0, []
+            mixtures = model.shares(counts, penalty)
+            for has_letter, shares, fits in zip(lettered, mixtures, model.fits(counts, mixtures, penalty), strict=True):
+                if not has_letter:
+                    yield UNDETERMINED, 0.0, [], False
                     continue
                 first = int(np.argmax(shares))
                 found = [(model.languages[k], float(shares[k])) for k in np.flatnonzero(shares)]
-                yield model.languages[first], min(1.0, float(shares[first])), found
+                yield model.languages[first], min(1.0, float(shares[first])), found, bool(fits)
 
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                predicted, score, shares = zip(*of_texts(batch.column("text")), strict=True)
-                kinds = [pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64())]
-                added = [pa.array(values, kind) for values, kind in zip((predicted, score, shares), kinds, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "lang_pred", "score", "shares"])
+                kinds = [pa.string(), pa.float64(), pa.map_(pa.string(), pa.float64()), pa.bool_()]
+                columns = zip(*of_texts(batch.column("text")), strict=True)
+                added = [pa.array(values, kind) for values, kind in zip(columns, kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column("row"), *added], ["row", "lang_pred", "score", "shares", "fits"])
 
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(of_batches, f"row {kind}, lang_pred string, score double, shares map<string,double>")
-
+    return rows.mapInArrow(of_batches, f"row {kind}, lang_pred string, score double, shares map<string,double>, fits boolean")
 
 
 def identify(documents: DataFrame, model: LanguageModel | None, penalty: float = 8.0) -> DataFrame:
@@ -164,14 +179,16 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def keep_identified(documents: DataFrame, least_share: float = 0.5, penalty: float = 8.0) -> DataFrame:
-    """``documents`` (text, lang, ...) without those whose language can't be told, columns unchanged.
+def keep_identified(documents: DataFrame, penalty: float = 8.0) -> DataFrame:
+    """``documents`` (text, lang, ...) without those that are in no known language, columns unchanged.
 
-    A document goes if its text has no letter, or if no language makes up
-    ``least_share`` of it.  The model learns from the labels of all documents.
+    A document goes if its text has no letter, or if no set of languages fits
+    it.  Texts in several languages stay, whatever their shares.  The model
+    learns from the labels of all documents; if there are none, every text with
+    a letter stays.
     """
     marked = _marked(documents.select(packed(documents).alias("row"), "text"), train(documents), penalty)
-    return unpacked(marked.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_share)), "row", documents.columns)
+    return unpacked(marked.where("fits"), "row", documents.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

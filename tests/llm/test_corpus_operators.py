@@ -197,6 +197,16 @@ def test_language_shares_and_held_out_accuracy(spark, data_root, nothing):
     assert languages.keep_identified(nothing).isEmpty()
 
 
+def test_mixed_and_unlabelled_documents_are_kept(spark):
+    one, two, three, strange = (" ".join(map("".join, np.random.default_rng(k).choice(list(x), (900, 4)))) for k, x in enumerate(["abcde", "klmno", "uvwxy", "fghpq"]))
+    mixed = one[:2250] + two[:1750] + three[:1000]
+    rows = [(1, one, "a"), (2, two, "b"), (3, three, "c"), (4, mixed, None), (5, strange, None), (6, "12 !", "a"), (7, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in languages.keep_identified(table).collect()} == {1, 2, 3, 4}
+    unlabelled = table.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.doc_id for r in languages.keep_identified(unlabelled).collect()} == {1, 2, 3, 4, 5}
+
+
 def test_words_that_fit_their_surroundings_score_higher(spark, nothing):
     texts = ["red red blue blue " * 100, "one two one two " * 100] * 200
     table = spark.createDataFrame([*enumerate(texts), (1000, "red two blue one " * 100), (1001, None), (1002, "")], "doc_id long, text string")
