@@ -11,6 +11,7 @@ documents.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from functools import cache
 
@@ -31,20 +32,18 @@ STEPS, MORE_STEPS = 15, 5
 
 @cache
 def _letters() -> np.ndarray:
-    """For each UTF-16 unit the lower-case letter it stands for, or 0; surrogates count as letters."""
-    table = np.zeros(1 << 16, np.uint32)
-    for code in range(1 << 16):
-        if 0xD800 <= code < 0xE000:
-            table[code] = code
-        elif (letter := chr(code)).isalpha():
+    """For each code point the lower-case letter it stands for, or 0."""
+    table = np.zeros(sys.maxunicode + 1, np.uint32)
+    for code in range(len(table)):
+        if (letter := chr(code)).isalpha():
             table[code] = ord(letter.lower()[0])
     return table
 
 
 def gram_counts(text: str | None) -> np.ndarray:
     """How often each hashed trigram occurs; its middle is a letter, its ends a letter or a word's edge."""
-    units = np.frombuffer(f" {text or ''} ".encode("utf-16-le", "surrogatepass"), np.uint16)
-    letters = _letters()[units]
+    codes = np.frombuffer(f" {text or ''} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    letters = _letters()[codes]
     middle = np.flatnonzero(letters[1:-1])
     mixed = (letters[middle] * np.uint32(0x9E3779B1)) ^ (letters[middle + 1] * np.uint32(0x85EBCA77)) ^ (letters[middle + 2] * np.uint32(0xC2B2AE3D))
     return np.bincount((mixed * np.uint32(0x27D4EB2F)) >> np.uint32(20), minlength=GRAMS)

@@ -197,6 +197,13 @@ def test_language_shares_and_held_out_accuracy(spark, data_root, nothing):
     assert languages.keep_identified(nothing).isEmpty()
 
 
+def test_only_letters_beyond_the_first_plane_count_as_letters(spark):
+    model = languages.LanguageModel(["a"], languages.gram_counts("aba bab " * 99)[None])
+    rows = [(1, "12 \U0001f600\U0001f680 34"), (2, "\U00010330\U00010331\U00010332"), (3, "\U0001f600 aba")]
+    found = languages.identify(spark.createDataFrame(rows, "doc_id long, text string"), model).orderBy("doc_id").collect()
+    assert [(r.lang_pred, r.score) for r in found] == [("und", 0.0), ("a", 1.0), ("a", 1.0)]
+
+
 def test_mixed_and_unlabelled_documents_are_kept(spark):
     one, two, three, strange = (" ".join(map("".join, np.random.default_rng(k).choice(list(x), (900, 4)))) for k, x in enumerate(["abcde", "klmno", "uvwxy", "fghpq"]))
     mixed = one[:2250] + two[:1750] + three[:1000]
