@@ -5,9 +5,11 @@ All texts are made up for the tests.
 
 import hashlib
 import os
+import tempfile
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -221,3 +223,30 @@ def test_words_that_fit_their_surroundings_score_higher(spark, nothing):
     assert found[0].n_words == 400 and found[0].per_word > found[1000].per_word + 0.5
     assert (found[1001].n_words, found[1001].log_likelihood, found[1001].per_word) == (0, 0.0, None)
     assert likelihood.pseudo_likelihood(nothing).isEmpty()
+
+
+def test_every_place_is_a_training_target(spark, tmp_path):
+    class Recorded(likelihood.WindowNetwork):
+        def learn(self, around, classes, rate=0.05):
+            with tempfile.NamedTemporaryFile(dir=tmp_path, delete=False) as file:
+                file.write(classes.astype(np.uint8).tobytes())
+
+    class Here:
+        """A table whose functions run in this process."""
+
+        def __init__(self, texts):
+            self.texts = texts
+
+        def select(self, name):
+            return self
+
+        def mapInArrow(self, function, schema):
+            made = function(iter([pa.RecordBatch.from_pydict({"classes": self.texts})]))
+            return spark.createDataFrame(pa.Table.from_batches(made).to_pandas())
+
+    texts = [np.random.default_rng(k).integers(0, 128, n).astype(np.uint8) for k, n in enumerate([0, 1, 2, 17, 5000])]
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(likelihood, "WindowNetwork", Recorded)
+        likelihood.train(Here([text.tobytes() for text in texts]), np.ones(likelihood.CLASSES))
+    seen = np.concatenate([np.fromfile(path, np.uint8) for path in tmp_path.iterdir()])
+    assert (np.bincount(seen, minlength=128) == np.bincount(np.concatenate(texts), minlength=128)).all()
