@@ -6,9 +6,9 @@ places, score the document.
 
 A word's probability is that of its class, which the network predicts, times the
 word's share of the class in the corpus.  Frequent words have a class of their
-own or with few others.  Words outside the vocabulary form the last class, in
-which each different word is equally likely.  So the probabilities of all words
-add up to one.
+own or with few others.  Words outside the vocabulary form the last class; their
+counts stay a distributed table, which is joined to the documents.  So every word
+has its own probability, and those of all words add up to one.
 
 Word counts come from all documents, and so does the training: every place of
 every document is predicted once, in batches inside the tasks, and the tasks'
@@ -17,7 +17,6 @@ weights are averaged.
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -167,7 +166,7 @@ def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> tuple[Vocabula
 
     The cut lies between two levels of frequency, so no task and not the driver
     gets more than ``size`` words.  ``share`` is the logarithm of a word's share
-    of all the others, the same for each.
+    of all the others.
     """
     counts = _count_words(texts).withColumn("level", F.floor(F.log2("n") * 16)).checkpoint()
     levels = counts.groupBy("level").agg(F.count("*").alias("words"), F.sum("n").alias("n")).orderBy(F.desc("level")).collect()
@@ -177,11 +176,10 @@ def learn_vocabulary(texts: DataFrame, size: int = VOCABULARY) -> tuple[Vocabula
             break
         taken, least = taken + row["words"], row["level"]
     rest_count = sum(row["n"] for row in levels if least is None or row["level"] < least)
-    rest_words = sum(row["words"] for row in levels if least is None or row["level"] < least)
     frequent = counts.where(F.col("level") >= least).collect() if taken else []
     others = counts.where(F.col("level") < least) if taken else counts
     ordered = sorted(((bytes(row["word"]), row["n"]) for row in frequent), key=lambda word: (-word[1], word[0]))
-    return Vocabulary(ordered, rest_count), others.select("word", F.lit(-math.log(max(1, rest_words))).alias("share"))
+    return Vocabulary(ordered, rest_count), others.select("word", F.log(F.col("n") / F.lit(max(1, rest_count))).alias("share"))
 
 
 def train(encoded: DataFrame, totals: np.ndarray, rounds: int = ROUNDS) -> WindowNetwork:

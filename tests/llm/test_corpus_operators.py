@@ -225,6 +225,19 @@ def test_words_that_fit_their_surroundings_score_higher(spark, nothing):
     assert likelihood.pseudo_likelihood(nothing).isEmpty()
 
 
+def test_rare_words_have_probabilities_of_their_own(spark):
+    texts = spark.createDataFrame([(b"a a a a a a a a b b b b b b c c c d",)], "text binary")
+    vocabulary, others = likelihood.learn_vocabulary(texts, 2)
+    assert set(vocabulary.numbers) == {b"a", b"b"}
+    assert {bytes(r.word): round(float(np.exp(r.share)), 6) for r in others.collect()} == {b"c": 0.75, b"d": 0.25}
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(500))) for k in range(40)] + [(100, "often " * 9), (101, "often " * 9)]
+    rows += [(200, " ".join(f"twice{j}" for j in range(500)))] * 2
+    found = likelihood.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    twice = [r.per_word for r in found if r.doc_id == 200]
+    assert len(twice) == 2 and min(twice) > max(r.per_word for r in found if r.doc_id < 40) + 0.3
+
+
 def test_every_place_is_a_training_target(spark, tmp_path):
     class Recorded(likelihood.WindowNetwork):
         def learn(self, around, classes, rate=0.05):
