@@ -7,11 +7,10 @@ weight.
 
 1. Anchors.  A window that similar misses fewer than a known number of the
    item's shingles, so of that many chosen shingles plus one, at least one
-   occurs in it.  Only windows around such an anchor are looked at.
-2. Fingerprints.  Windows and items get a 64-bit SimHash over their words.  The
-   fingerprint is cut into one block more than the allowed distance, so two
-   fingerprints within it agree in at least one block: an equality join on the
-   blocks finds them all.
+   occurs in it.  Only windows around such an anchor are looked at, and only
+   compared with the items that have it.
+2. Fingerprints.  Windows and items get a 64-bit SimHash over their words.  Pairs
+   whose fingerprints differ in more bits than similar texts' do are dropped.
 3. Verification.  The exact similarity of each pair found decides.
 """
 
@@ -24,7 +23,7 @@ from seasonbook.llm.tables import packed, read_table, unpacked
 
 SHINGLE_WORDS = 5
 SEPARATORS = r"""[\s.,;:!?"'()*_-]+"""
-#: Anchors sent to every executor at once: 24 bytes each, so well under 64 MB.
+#: Anchors sent to every executor at once: 32 bytes each, so well under 64 MB.
 ANCHORS_AT_ONCE = 500_000
 
 
@@ -60,20 +59,6 @@ def fingerprint_of(words: str) -> Column:
     )
 
 
-def blocks_of(fingerprint: str, count: int) -> Column:
-    """The fingerprint cut into ``count`` blocks of near-equal width, as (block, value)."""
-    edges = [64 * k // count for k in range(count + 1)]
-    return F.array(
-        *(
-            F.struct(
-                F.lit(k).alias("block"),
-                F.shiftrightunsigned(fingerprint, low).bitwiseAND(F.lit(2 ** (high - low) - 1)).alias("value"),
-            )
-            for k, (low, high) in enumerate(zip(edges, edges[1:], strict=False))
-        )
-    )
-
-
 def weighted_similarity(left: Column, right: Column) -> Column:
     """Shared by joint weight of two arrays of hashes, each hash weighing as often as it occurs."""
 
@@ -89,24 +74,28 @@ def weighted_similarity(left: Column, right: Column) -> Column:
 def _items(benchmark: DataFrame) -> DataFrame:
     words = benchmark.select("item_id", words_of(F.col("text")).alias("item_words"))
     return words.where(F.size("item_words") >= SHINGLE_WORDS).select(
-        "item_id", "item_words", F.size("item_words").alias("length"), shingles_of(F.col("item_words")).alias("item_shingles")
+        "item_id",
+        F.xxhash64("item_words").alias("item"),
+        "item_words",
+        F.size("item_words").alias("length"),
+        shingles_of(F.col("item_words")).alias("item_shingles"),
     )
 
 
 def _anchors(items: DataFrame, similarity: float) -> DataFrame:
-    """Evenly spaced shingles of each item, one more than a similar window can miss: (shingle, offset, length)."""
+    """Evenly spaced shingles of each item, one more than a similar window can miss: (shingle, offset, length, item)."""
     size = F.size("item_shingles")
     count = F.floor(size * F.lit(1 - similarity) + F.lit(1e-9)).cast("int") + 1
     offsets = F.transform(F.sequence(F.lit(0), count - 1), lambda k: F.floor(k * size / count).cast("int"))
-    spread = items.select("length", "item_shingles", F.explode(F.array_distinct(offsets)).alias("offset"))
-    return spread.select(F.element_at("item_shingles", F.col("offset") + 1).alias("shingle"), "offset", "length").distinct()
+    spread = items.select("item", "length", "item_shingles", F.explode(F.array_distinct(offsets)).alias("offset"))
+    return spread.select(F.element_at("item_shingles", F.col("offset") + 1).alias("shingle"), "offset", "length", "item").distinct()
 
 
 def _windows(documents: DataFrame, anchors: DataFrame, similarity: float) -> DataFrame:
-    """Item-sized windows around every anchor that occurs in a document: (doc_id, start, length, words)."""
+    """Item-sized windows around every anchor that occurs in a document: (doc_id, item, start, length, words)."""
     anchors = anchors.checkpoint()
     slices = -(-anchors.count() // ANCHORS_AT_ONCE) or 1
-    anchors = anchors.withColumn("slice", F.pmod(F.hash("shingle", "offset"), F.lit(slices)))
+    anchors = anchors.withColumn("slice", F.pmod(F.hash("shingle", "offset", "item"), F.lit(slices)))
     words = documents.select("doc_id", words_of(F.col("text")).alias("words"))
     placed = words.select("doc_id", "words", F.explode(shingle_places(F.col("words"))).alias("place")).withColumn(
         "shingle", shingle_at(F.col("words"), F.col("place"))
@@ -116,13 +105,13 @@ def _windows(documents: DataFrame, anchors: DataFrame, similarity: float) -> Dat
         part = anchors.where(F.col("slice") == number).drop("slice")
         start = F.greatest(F.least(F.col("place") - F.col("offset"), F.size("words") - F.col("length")), F.lit(0))
         hits = placed.join(F.broadcast(part), "shingle").select(
-            "doc_id", start.alias("start"), "length", F.slice("words", start + 1, F.col("length")).alias("words")
+            "doc_id", "item", start.alias("start"), "length", F.slice("words", start + 1, F.col("length")).alias("words")
         )
         found = hits if found is None else found.unionAll(hits)
     return found
 
 
-def contaminated_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, distance: int = 12) -> DataFrame:
+def contaminated_passages(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, distance: int = 20) -> DataFrame:
     """Benchmark items found in ``documents``: doc_id, item_id, ``start`` (word, from 0) and ``similarity``.
 
     ``documents`` has doc_id and text, ``benchmark`` item_id and text; other
@@ -135,29 +124,25 @@ def contaminated_passages(documents: DataFrame, benchmark: DataFrame, similarity
     """
     items = _items(benchmark)
     windows = _windows(documents, _anchors(items, similarity), similarity).checkpoint()
-    blocks = distance + 1
-    texts = windows.select("length", "words").distinct()
+    texts = windows.select("item", "length", "words").distinct()
     texts = texts.withColumn("fingerprint", fingerprint_of("words")).withColumn("shingles", shingles_of(F.col("words")))
     known = items.withColumn("item_fingerprint", fingerprint_of("item_words"))
-    left = texts.select("*", F.explode(blocks_of("fingerprint", blocks)).alias("key"))
-    right = known.select("*", F.explode(blocks_of("item_fingerprint", blocks)).alias("key"))
-    near = left.join(right, ["length", "key"]).where(
+    pairs = texts.join(known, ["item", "length"]).where(
         F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))) <= distance
     )
-    pairs = near.select("length", "words", "item_id", "shingles", "item_shingles").distinct()
     verified = pairs.withColumn("similarity", weighted_similarity(F.col("shingles"), F.col("item_shingles"))).where(
         F.col("similarity") >= similarity
     )
     best = F.max_by(F.struct("similarity", "start"), F.struct("similarity", -F.col("start")))
     return (
-        windows.join(verified.select("length", "words", "item_id", "similarity"), ["length", "words"])
+        windows.join(verified.select("item", "length", "words", "item_id", "similarity"), ["item", "length", "words"])
         .groupBy("doc_id", "item_id")
         .agg(best.alias("best"))
         .select("doc_id", "item_id", "best.start", "best.similarity")
     )
 
 
-def remove_contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, distance: int = 12) -> DataFrame:
+def remove_contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8, distance: int = 20) -> DataFrame:
     """``documents`` without those that hold a benchmark passage, columns unchanged."""
     found = contaminated_passages(documents, benchmark, similarity, distance).select(F.col("doc_id").alias("found")).distinct()
     rows = documents.select(F.col("doc_id").alias("id"), packed(documents).alias("row"))

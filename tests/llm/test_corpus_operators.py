@@ -263,3 +263,15 @@ def test_every_place_is_a_training_target(spark, tmp_path):
         likelihood.train(Here([text.tobytes() for text in texts]), np.ones(likelihood.CLASSES))
     seen = np.concatenate([np.fromfile(path, np.uint8) for path in tmp_path.iterdir()])
     assert (np.bincount(seen, minlength=128) == np.bincount(np.concatenate(texts), minlength=128)).all()
+
+
+def test_quotes_close_to_the_least_similarity_are_found(spark):
+    items, texts = [], []
+    for k in range(300):
+        length, changed = ((38, 3), (59, 6))[k % 2]
+        item = [f"i{k}w{j}" for j in range(length)]
+        items.append((k, " ".join(item)))
+        texts.append((k, " ".join(item[:-changed] + [f"other{k}w{j}" for j in range(changed)])))
+    table, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated_passages(table, benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(k, k) for k in range(300)]
