@@ -265,6 +265,22 @@ def test_every_place_is_a_training_target(spark, tmp_path):
     assert (np.bincount(seen, minlength=128) == np.bincount(np.concatenate(texts), minlength=128)).all()
 
 
+def test_close_relatives_among_licences_get_their_own_names():
+    scanner = licences.Scanner(licences.TEMPLATES, 0.8)
+    for name, notices in licences.TEMPLATES.items():
+        for notice in notices:
+            assert {found[0] for found in scanner.scan(f"x y {notice} z")} == {name}
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    headers = {"GPL-2.0": ("program", "", "2"), "GPL-3.0": ("program", "", "3"), "LGPL-2.1": ("library", "Lesser ", "2.1"), "AGPL-3.0": ("program", "Affero ", "3")}
+    for name, parts in headers.items():
+        assert [found[0] for found in scanner.scan(gnu.format(*parts))] == [name]
+    second = "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    third = "3. Neither the name of the University nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    assert [found[0] for found in scanner.scan(second + end)] == ["BSD-2-Clause"]
+    assert [found[0] for found in scanner.scan(second + third + end)] == ["BSD-3-Clause"]
+
+
 def test_quotes_close_to_the_least_similarity_are_found(spark):
     items, texts = [], []
     for k in range(300):
