@@ -13,8 +13,11 @@ A and B are decided on the rows of a document-term matrix.
 
 from __future__ import annotations
 
+import hashlib
+import string
 from itertools import permutations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +27,22 @@ from seasonbook.llm.term_matrix import row_totals, term_matrix
 FILTERS = "ABCDE"
 LEAST_WORDS, LEAST_DISTINCT_PERCENT, MOST_CAPITALS_PERCENT = 200, 50, 3
 
+CAPITALS, SYMBOLS = string.ascii_uppercase.encode(), b"#$%&*|"
+#: In UTF-8, every character but its first byte.
+FOLLOWING = bytes(range(0x80, 0xC0))
+
+
+def many_capitals(text: bytes) -> bool:
+    capitals = len(text) - len(text.translate(None, CAPITALS))
+    return 100 * capitals > MOST_CAPITALS_PERCENT * len(text.translate(None, FOLLOWING))
+
+
+MEASURES = {
+    "digest": (pa.binary(), lambda text: hashlib.sha256(text).digest()),
+    "capitals": (pa.bool_(), many_capitals),
+    "symbols": (pa.bool_(), lambda text: any(symbol in text for symbol in SYMBOLS)),
+}
+
 
 def _letters(failed: dict[str, Column]) -> Column:
     """The letters of the filters that a document fails, as one string."""
@@ -40,17 +59,9 @@ def failed_filters(documents: DataFrame, labels: DataFrame) -> DataFrame:
     share their doc_id, so they don't repeat each other, and each counts.  A NULL
     doc_id is smaller than all others and has no label.  Other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    key = F.struct(
-        "part",
-        "doc_id",
-        F.sha2(text, 256).alias("digest"),
-        (100 * F.regexp_count(text, F.lit("[A-Z]")) > MOST_CAPITALS_PERCENT * F.length(text)).alias("capitals"),
-        text.rlike("[#$%&*|]").alias("symbols"),
-    )
-    matrix, _ = term_matrix(documents.select(key.alias("key"), "text"))
+    matrix, _ = term_matrix(documents.select(F.struct("part", "doc_id").alias("key"), "text"), MEASURES)
     marks = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
-    measured = row_totals(matrix).select("key.*", "n_words", "n_distinct").join(marks, "doc_id", "left").na.fill(False, ["good", "toxic"])
+    measured = row_totals(matrix).select("key.*", "n_words", "n_distinct", *MEASURES).join(marks, "doc_id", "left").na.fill(False, ["good", "toxic"])
     failed = _letters(
         {
             "A": F.col("n_words") < LEAST_WORDS,

@@ -10,19 +10,24 @@ from __future__ import annotations
 
 from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from seasonbook.workspace import fresh_folder
 
 #: A shard is closed at so many filled cells.
 SHARD_CELLS = 1 << 21
-#: The dictionary is sorted and numbered in so many buckets for each shard.
-BUCKETS_A_SHARD = 8
+
+
+#: A column's type, and the function that gives its value for a text (UTF-8, NULL as empty).
+Measure = tuple[pa.DataType, Callable[[bytes], object]]
 
 
 class _Numbers(dict):
@@ -37,7 +42,7 @@ def _values(packed: pa.Scalar, kind: str) -> np.ndarray:
     return np.frombuffer(packed.as_buffer(), kind)
 
 
-def _count_words(texts: DataFrame, path: str) -> DataFrame:
+def _count_words(texts: DataFrame, path: str, measures: dict[str, Measure]) -> DataFrame:
     """The shards of ``texts`` (key, text as bytes), one row each: keys, ends, word numbers (``cells``), counts and the shard's words."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,17 +50,22 @@ def _count_words(texts: DataFrame, path: str) -> DataFrame:
         words = _Numbers()
         ends: list[int] = []
         cells, times = array("i"), array("i")
+        measured: dict[str, list] = {name: [] for name in measures}
 
         def written() -> pa.RecordBatch:
             own = pa.chunked_array(keys).combine_chunks()
             packed = (pa.array([column.tobytes()]) for column in (np.array(ends, "<i8"), cells, times))
             columns = [pa.ListArray.from_arrays([0, len(own)], own), *packed, pa.array([list(words)], pa.list_(pa.binary()))]
-            return pa.RecordBatch.from_arrays(columns, ["keys", "ends", "cells", "times", "words"])
+            columns += [pa.array([measured[name]], pa.list_(kind)) for name, (kind, _) in measures.items()]
+            return pa.RecordBatch.from_arrays(columns, ["keys", "ends", "cells", "times", "words", *measures])
 
         for batch in batches:
             start = 0
             for row, text in enumerate(batch.column("text")):
-                counts = Counter((text.as_py() or b"").split())
+                own = text.as_py() or b""
+                for name, (_, measure) in measures.items():
+                    measured[name].append(measure(own))
+                counts = Counter(own.split())
                 cells.extend(map(words.__getitem__, counts))
                 times.extend(counts.values())
                 ends.append(len(cells))
@@ -63,58 +73,72 @@ def _count_words(texts: DataFrame, path: str) -> DataFrame:
                     keys.append(batch.column("key").slice(start, row + 1 - start))
                     yield written()
                     keys, words, ends, cells, times, start = [], _Numbers(), [], array("i"), array("i"), row + 1
+                    measured = {name: [] for name in measures}
             keys.append(batch.column("key").slice(start))
         if ends:
             yield written()
 
     kind = texts.schema["key"].dataType.simpleString()
     columns = f"keys array<{kind}>, ends binary, cells binary, times binary, words array<binary>"
+    columns += "".join(f", `{name}` array<{from_arrow_type(kind).simpleString()}>" for name, (kind, _) in measures.items())
     texts.mapInArrow(counted, columns).withColumn("shard", F.monotonically_increasing_id()).write.parquet(path)
     return texts.sparkSession.read.parquet(path)
 
 
-def term_matrix(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def term_matrix(texts: DataFrame, measures: dict[str, Measure] | None = None) -> tuple[DataFrame, DataFrame]:
     """The matrix of ``texts`` (key, text), and its dictionary as (word, number).
 
     Each row of the matrix is a shard: the ``keys`` of its documents, the
     ``ends`` of their cells (packed 64-bit integers), and each cell's word number
-    (``terms``, 64 bits) and count (``times``, 32 bits).  Words stand between ASCII white space and keep
-    their case.  NULL and empty texts have no cells.  ``key`` may be of any type
-    and need not be unique.
+    (``terms``, 64 bits) and count (``times``, 32 bits).  Words stand between ASCII
+    white space and keep their case.  NULL and empty texts have no cells.  ``key``
+    may be of any type and need not be unique.  ``measures`` are further columns,
+    one value per text, taken while the text is at hand.
     """
-    shards = _count_words(texts.select("key", F.col("text").cast("binary").alias("text")), fresh_folder(texts.sparkSession, "term-matrix"))
-    # A word's number is its place among the words of its bucket, so it stays the same if a lost task runs again.
-    buckets = BUCKETS_A_SHARD * max(1, shards.count())
-    bucket = F.pmod(F.xxhash64("word"), F.lit(buckets))
-    in_bucket = Window.partitionBy("bucket").orderBy("word")
-    numbered = (
-        shards.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word"))
-        .withColumn("bucket", bucket)
-        .withColumn("number", F.col("bucket") + buckets * (F.dense_rank().over(in_bucket) - 1).cast("long"))
-    )
+    measures = measures or {}
+    shards = _count_words(texts.select("key", F.col("text").cast("binary").alias("text")), fresh_folder(texts.sparkSession, "term-matrix"), measures)
+    words = shards.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word")).withColumn("hash", F.xxhash64("word"))
+
+    def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal words follow each other.  The order is the same if a lost task runs again, and so are the numbers."""
+        number, last = TaskContext.get().partitionId() << 40, None
+        for batch in batches:
+            if batch.num_rows:
+                word = batch.column("word")
+                new = np.ones(batch.num_rows, bool)
+                new[0] = word[0].as_py() != last
+                new[1:] = pc.not_equal(word[1:], word[:-1]).to_numpy(zero_copy_only=False)
+                numbers = number + np.cumsum(new)
+                number, last = numbers[-1], word[-1].as_py()
+                yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("place"), word, pa.array(numbers)], ["of", "place", "word", "number"])
+
+    ordered = words.repartition("word").sortWithinPartitions("hash", "word")
+    numbered = ordered.mapInArrow(numbered_words, "of long, place int, word binary, number long")
 
     def renumbered(shard: pa.Table, numbered: pa.Table) -> pa.Table:
         numbers = np.empty(numbered.num_rows, "<i8")
         numbers[numbered.column("place").to_numpy()] = numbered.column("number").to_numpy()
         terms = [numbers[_values(cells, "<i4")].tobytes() for cells in shard.column("cells")]
-        return pa.table([shard.column("keys"), shard.column("ends"), pa.array(terms, pa.binary()), shard.column("times")], ["keys", "ends", "terms", "times"])
+        kept = [shard.column(name) for name in ("keys", "ends", "times", *measures)]
+        return pa.table([*kept, pa.array(terms, pa.binary())], ["keys", "ends", "times", *measures, "terms"])
 
-    kind = texts.schema["key"].dataType.simpleString()
     pairs = shards.drop("words").groupBy("shard").cogroup(numbered.select("of", "place", "number").groupBy("of"))
-    matrix = pairs.applyInArrow(renumbered, f"keys array<{kind}>, ends binary, terms binary, times binary")
+    columns = [f"`{name}` {shards.schema[name].dataType.simpleString()}" for name in ("keys", "ends", "times", *measures)]
+    matrix = pairs.applyInArrow(renumbered, ", ".join([*columns, "terms binary"]))
     return matrix, numbered.select("word", "number").distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
-    """(key, n_words, n_distinct) of every document: its row's sum and its number of filled cells."""
+    """(key, n_words, n_distinct) of every document: its row's sum and its number of filled cells; then its measures."""
+    measures = [name for name in matrix.columns if name not in ("keys", "ends", "times", "terms")]
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
             ends = np.concatenate([[0], _values(row.column("ends")[0], "<i8")])
             below = np.concatenate([[0], np.cumsum(_values(row.column("times")[0], "<i4"), dtype=np.int64)])
-            yield pa.RecordBatch.from_arrays(
-                [row.column("keys").flatten(), pa.array(np.diff(below[ends])), pa.array(np.diff(ends))], ["key", "n_words", "n_distinct"]
-            )
+            columns = [row.column("keys").flatten(), pa.array(np.diff(below[ends])), pa.array(np.diff(ends))]
+            columns += [row.column(name).flatten() for name in measures]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "n_words", "n_distinct", *measures])
 
-    kind = matrix.schema["keys"].dataType.elementType.simpleString()
-    return matrix.mapInArrow(summed, f"key {kind}, n_words long, n_distinct long")
+    kinds = [f"`{name}` {matrix.schema[name].dataType.elementType.simpleString()}" for name in ("keys", *measures)]
+    return matrix.mapInArrow(summed, ", ".join([kinds[0].replace("keys", "key", 1), "n_words long, n_distinct long", *kinds[1:]]))
