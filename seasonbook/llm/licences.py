@@ -110,6 +110,18 @@ def normalised(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
+def different_ahead(places: np.ndarray, codes: np.ndarray, length: int) -> np.ndarray:
+    """For each of the ascending ``places``, how many different ``codes`` the ``length`` words from there on have."""
+    order = np.argsort(codes, kind="stable")
+    again = np.flatnonzero(codes[order][1:] == codes[order][:-1])
+    # A code counts for the starts after its last occurrence, and not too far before its place.
+    first = np.zeros(len(places), np.int64)
+    first[order[again + 1]] = order[again] + 1
+    first = np.maximum(first, np.searchsorted(places, places - length, side="right"))
+    changes = np.bincount(first, minlength=len(places) + 1) - np.bincount(np.arange(1, len(places) + 1), minlength=len(places) + 1)
+    return np.cumsum(changes)[:-1]
+
+
 class Scanner:
     """Finds passages whose coefficient with a template is at least ``least``."""
 
@@ -137,7 +149,8 @@ class Scanner:
         places = hits[self.known[template, codes[hits]]]
         if len(places) < shared:
             return
-        for first in np.flatnonzero(places[shared - 1 :] - places[: len(places) - shared + 1] < longest * 2):
+        most = 2 * longest
+        for first in np.flatnonzero(different_ahead(places, codes[places], most) >= shared):
             seen: set = set()
             common = 0
             start = before = int(places[first])
@@ -148,7 +161,7 @@ class Scanner:
                         seen.add(pair)
                         common += bool(self.known[template, codes[at]])
                 before = place + 1
-                if len(seen) > longest:
+                if len(seen) > longest or place - start >= most:
                     break
                 score = 2 * common / (size + len(seen))
                 if score >= self.least:
@@ -176,8 +189,10 @@ def licence_notices(documents: DataFrame, templates: dict[str, list[str]] | None
 
     Words are counted from 0 in the normalised text; ``end_word`` is the one
     after the notice.  Where passages overlap, the most similar counts, the
-    first of them at ties.  NULL and empty texts have no notice.  Repeated rows
-    are each reported, and other columns are ignored.
+    first of them at ties.  A notice has at most twice as many words as a similar
+    text without repetitions could have, so long texts take time in proportion
+    to their length.  NULL and empty texts have no notice.  Repeated rows are each
+    reported, and other columns are ignored.
     """
     templates = TEMPLATES if templates is None else templates
 

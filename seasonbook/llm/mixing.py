@@ -23,8 +23,9 @@ from seasonbook.llm.tables import packed, read_table, unpacked
 
 #: Blocks in the whole mix, to within one per source.
 BLOCKS = 1 << 16
-#: Each source's random order is summed up in two to this power lanes, so that no task holds a whole source.
-LANE_BITS = 10
+#: Each source's random order is summed up in lanes, so that no task holds a whole source: this many at least, and about
+#: so many words in each.
+LANES, LANE_WORDS = 1 << 10, 4_000_000
 #: Beginnings tried for each source's line.
 STARTS = 16
 
@@ -75,6 +76,11 @@ def split_blocks(blocks: np.ndarray, parts: int, random: np.random.Generator) ->
     return np.vstack([split_blocks(left, half, random), split_blocks(blocks - left, parts - half, random)])
 
 
+def lane_bits(words: int) -> int:
+    """The number of lanes for a corpus, as a power of two."""
+    return max(LANES, -(-words // LANE_WORDS)).bit_length() - 1
+
+
 def _source_key(source: Column) -> Column:
     return F.struct(source.isNull().alias("missing"), F.coalesce(source, F.lit("")).alias("name"))
 
@@ -102,8 +108,8 @@ def plan_mix(
     """``documents`` (source, ...) with how often the mix takes each, and where.
 
     Adds ``source_size`` and ``target`` of the document's source, in words, and
-    ``uses``: one part number for each time the document is taken, at most
-    ``most``.  Documents are taken whole, so a source misses its target by half
+    ``uses``: the part that gets the document, for each time it is taken, at most
+    ``most`` times.  Documents are taken whole, so a source misses its target by half
     a document at most, and mostly by far less.  ``weights`` gives the weights for a number of sources,
     which are in the order of their code points, NULL last.
 
@@ -114,8 +120,10 @@ def plan_mix(
     order = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 1)
     keyed = documents.select(
         packed(documents).alias("row"), _source_key(F.col("source")).alias("key"), size.alias("size"), order.alias("order")
-    ).withColumn("lane", F.shiftright("order", 63 - LANE_BITS))
-    narrow = keyed.select("key", "lane", "order", "size").checkpoint()
+    )
+    narrow = keyed.select("key", "order", "size").checkpoint()
+    lane = F.shiftright("order", 63 - lane_bits(narrow.agg(F.sum("size")).first()[0] or 0))
+    keyed, narrow = keyed.withColumn("lane", lane), narrow.withColumn("lane", lane)
     lanes = narrow.groupBy("key", "lane").agg(F.sum("size").alias("size"))
     totals = lanes.groupBy("key").agg(F.sum("size").alias("size")).collect()
     sources = sorted((row["key"]["missing"], row["key"]["name"], row["size"]) for row in totals)
@@ -134,9 +142,9 @@ def plan_mix(
         return lined.withColumn("middle", F.col("offset") + F.col("end") - F.ceil(F.col("size") / 2))
 
     def place(turn: int, start: Column) -> Column:
-        """Where the document is in the given turn if the line is turned to begin at ``start``; NULL beyond the target."""
+        """Where the document is in the given turn if the line is turned to begin at ``start``; NULL beyond the blocks dealt."""
         at = F.col("source_size") * turn + F.pmod(F.col("middle") - start, F.greatest("source_size", F.lit(1)))
-        return F.when(at < F.col("target"), at)
+        return F.when(F.floor(at / F.col("length")) < F.element_at("ends", -1), at)
 
     def begins(k: int) -> Column:
         return F.floor(F.col("source_size") * k / STARTS)
@@ -169,14 +177,17 @@ def mix_documents(documents: DataFrame, parts: int = 8, seed: int = 7) -> DataFr
     identity = F.xxhash64("doc_id", "text").alias("identity")
     rows = documents.select(packed(documents).alias("row"), "source", "doc_id", identity, word_count(F.col("text")).alias("size"))
     planned = plan_mix(rows, F.col("size"), F.col("identity"), parts=parts, seed=seed)
-    taken = planned.select("row", "doc_id", F.posexplode("uses").alias("turn", "part"))
-    lane = F.pmod(F.xxhash64("doc_id", "turn"), F.lit(16))
+    taken = planned.select("row", "doc_id", "source_size", F.posexplode("uses").alias("turn", "part"))
+    # A large source's rows go to many tasks.
+    lanes = F.greatest(F.lit(16), F.ceil(F.col("source_size") / (parts * LANE_WORDS)))
+    lane = F.pmod(F.xxhash64("doc_id", "turn"), lanes)
     mixed = taken.repartition("part", lane).sortWithinPartitions("part", F.xxhash64("turn", "doc_id"))
     return unpacked(mixed, "row", documents.columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document the mix takes, repeats counted, with its source's size and target."""
+    """How many words of every document the mix takes, repeats counted, for which parts, and its source's size and target."""
     documents = read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     planned = plan_mix(documents, F.col("size"), F.col("doc_id"))
-    return planned.select("doc_id", "size", "source_size", "target", (F.size("uses") * F.col("size")).alias("taken"))
+    taken = (F.size("uses") * F.col("size")).alias("taken")
+    return planned.select("doc_id", "size", "source_size", "target", taken, F.col("uses").alias("parts"))

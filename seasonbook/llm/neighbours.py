@@ -7,6 +7,9 @@ wider buckets without a new index), and each vector counts the windows it is in.
 Once enough vectors have reached the collision threshold, their exact inner
 products decide.
 
+Vectors are dealt to blocks, and each block is indexed once, in one task.  The
+queries stream past every block; the vectors themselves are never copied.
+
 Longer vectors may have larger inner products without being closer, so every
 vector gets one more component that makes all lengths equal.  Then the nearest
 vectors are those of the largest inner product.
@@ -15,6 +18,7 @@ vectors are those of the largest inner product.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +31,10 @@ DIRECTIONS = 64
 #: Share of the windows that a vector must be in, and share of all vectors that must reach it.
 COLLISIONS, CANDIDATES = 0.72, 0.1
 WIDER = 1.15
-#: Numbers in the vectors and in the queries that one task holds at once.
-VECTOR_VALUES, QUERY_VALUES = 1 << 21, 1 << 17
+#: Vectors of a block that tell how wide its first windows are.
+CALIBRATED = 8
+#: Numbers in the vectors of a block.
+VECTOR_VALUES = 1 << 20
 
 
 class CollisionIndex:
@@ -45,29 +51,35 @@ class CollisionIndex:
         turns = [np.linalg.qr(random.normal(size=(size, size)))[0] for _ in range(-(-DIRECTIONS // size))]
         self.directions = np.hstack(turns)[:, :DIRECTIONS]
         projected = (extended @ self.directions).T
-        self.order = np.argsort(projected, axis=1).astype(np.int32)
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
-
-    def candidates(self, query: np.ndarray, count: int) -> np.ndarray:
-        """Positions of the vectors that reach the collision threshold, at least ``count`` of them."""
-        size = len(self.ids)
-        wanted = min(size, max(10 * count, int(CANDIDATES * size)))
-        if wanted == size:
-            return np.arange(size)
+        order = np.argsort(projected, axis=1)
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        #: Where each vector is in each sorted array.
+        self.places = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None], axis=1)
+        self.width = 1 / math.sqrt(size)
+        usual = self.vectors[:: max(1, len(ids) // CALIBRATED)]
+        self.width = min(self._found(vector, self._wanted(0))[1] for vector in usual) / WIDER
+
+    def _wanted(self, count: int) -> int:
+        return min(len(self.ids), max(10 * count, int(CANDIDATES * len(self.ids))))
+
+    def _found(self, query: np.ndarray, wanted: int) -> tuple[np.ndarray, float]:
+        """Positions of the vectors that reach the collision threshold, at least ``wanted`` of them, and the windows' width."""
         centre = (np.append(query, 0) / math.sqrt((query**2).sum())) @ self.directions
-        hits = np.zeros(size, np.uint8)
-        width = 1 / math.sqrt(len(query))
-        low = high = np.array([np.searchsorted(row, at) for row, at in zip(self.sorted, centre, strict=True)])
+        width = self.width
         while True:
-            new_low = [np.searchsorted(row, at - width) for row, at in zip(self.sorted, centre, strict=True)]
-            new_high = [np.searchsorted(row, at + width, "right") for row, at in zip(self.sorted, centre, strict=True)]
-            for order, a, b, c, d in zip(self.order, new_low, low, high, new_high, strict=True):
-                hits[order[a:b]] += 1
-                hits[order[c:d]] += 1
-            found = np.flatnonzero(hits >= COLLISIONS * DIRECTIONS)
+            low = np.array([np.searchsorted(row, at - width) for row, at in zip(self.sorted, centre, strict=True)])
+            high = np.array([np.searchsorted(row, at + width, "right") for row, at in zip(self.sorted, centre, strict=True)])
+            # Below the window's start, the difference wraps around and is larger than any window.
+            inside = self.places - low.astype(self.places.dtype)[:, None] < (high - low).astype(np.uint64)[:, None].astype(self.places.dtype)
+            found = np.flatnonzero(inside.sum(axis=0, dtype=np.uint8) >= COLLISIONS * DIRECTIONS)
             if len(found) >= wanted:
-                return found
-            low, high, width = new_low, new_high, width * WIDER
+                return found, width
+            width *= WIDER
+
+    def candidates(self, query: np.ndarray, count: int) -> np.ndarray:
+        wanted = self._wanted(count)
+        return np.arange(wanted) if wanted == len(self.ids) else self._found(query, wanted)[0]
 
     def nearest(self, query_id: int, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``count`` nearest found, other than the query's own id."""
@@ -88,45 +100,55 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return np.asarray(column.flatten(), np.float64).reshape(len(column), -1)
 
 
-def nearest_vectors(
-    vectors: DataFrame, queries: DataFrame, count: int = 20, vector_values: int = VECTOR_VALUES, query_values: int = QUERY_VALUES
-) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, count: int = 20, vector_values: int = VECTOR_VALUES) -> DataFrame:
     """The ``count`` vectors found nearest to each query: query_id, rank (from 1), vec_id and score (inner product).
 
     Both tables have vec_id (a whole number) and embedding.  A query never finds
     its own vec_id, nor vectors with another number of components.  Vectors that
     are NULL, zero or hold a NULL or non-finite component take no part.  Ties go
-    to the smaller vec_id.  Other columns are ignored.
-
-    Blocks of vectors meet blocks of queries, one pair to a task; ``vector_values``
-    and ``query_values`` bound the numbers that a block holds.
+    to the smaller vec_id.  Repeated vectors are each found; other columns are
+    ignored.  ``vector_values`` bounds the numbers in a block's vectors.
     """
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = finite & F.exists("embedding", lambda x: x != 0)
-    sizes = [table.where(usable).agg(F.sum(F.size("embedding"))).first()[0] or 0 for table in (vectors, queries)]
-    blocks, query_blocks = max(1, -(-sizes[0] // vector_values)), max(1, -(-sizes[1] // query_values))
+    blocks = max(1, -(-(vectors.where(usable).agg(F.sum(F.size("embedding"))).first()[0] or 0) // vector_values))
 
-    def dealt(table: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        # Both sides' block numbers need the same type, or equal ones land in different partitions.
-        block = F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).cast("int").alias(own)
-        every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other)
+    def rows(table: DataFrame, asked: bool) -> DataFrame:
+        own = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
+        block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))) if asked else own
         values = F.col("embedding").cast("array<double>").alias("embedding")
-        return table.where(usable).select(F.col("vec_id").cast("long"), values, F.size("embedding").alias("size"), block, every)
-
-    def search(asked: pa.Table, held: pa.Table) -> pa.Table:
-        found: list[tuple] = []
-        if asked.num_rows and held.num_rows:
-            index = CollisionIndex(held.column("vec_id").to_numpy(), _matrix(held))
-            for query_id, query in zip(asked.column("vec_id").to_pylist(), _matrix(asked), strict=True):
-                ids, scores = index.nearest(query_id, query, count)
-                found.append((np.full(len(ids), query_id), ids, scores))
-        columns = [np.concatenate(parts) for parts in zip(*found, strict=True)] or [np.array([], kind) for kind in ("i8", "i8", "f8")]
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
-
-    keys = ["size", "block", "query_block"]
-    asked = dealt(queries, "query_block", query_blocks, "block", blocks).groupBy(*keys)
-    held = dealt(vectors, "block", blocks, "query_block", query_blocks).groupBy(*keys)
-    found = asked.cogroup(held).applyInArrow(search, "query_id long, vec_id long, score double")
+        return table.where(usable).select(F.size("embedding").alias("size"), block.alias("block"), F.lit(asked).alias("asked"), F.col("vec_id").cast("long"), values)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each block's vectors come before its queries."""
+        held: list[pa.RecordBatch] = []
+        index, place = None, None
+        for batch in batches:
+            kinds = np.stack([batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in ("size", "block", "asked")])
+            edges = [0, *(np.flatnonzero((np.diff(kinds) != 0).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(edges[:-1], edges[1:], strict=True):
+                if start == end:
+                    continue
+                size, block, asked = kinds[:, start].tolist()
+                if (size, block) != place:
+                    held, index, place = [], None, (size, block)
+                part = batch.slice(start, end - start)
+                if not asked:
+                    held.append(part)
+                    continue
+                if held:
+                    table = pa.Table.from_batches(held)
+                    index, held = CollisionIndex(table.column("vec_id").to_numpy(), _matrix(table)), []
+                if index:
+                    table = pa.Table.from_batches([part])
+                    query_ids = table.column("vec_id").to_numpy()
+                    found = [index.nearest(query_id, query, count) for query_id, query in zip(query_ids, _matrix(table), strict=True)]
+                    ids, scores = (np.concatenate(side) for side in zip(*found, strict=True))
+                    asked_by = np.repeat(query_ids, [len(ids) for ids, _ in found])
+                    yield pa.RecordBatch.from_arrays([pa.array(asked_by), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
+
+    dealt = rows(vectors, asked=False).unionAll(rows(queries, asked=True)).repartition("size", "block").sortWithinPartitions("size", "block", "asked")
+    found = dealt.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

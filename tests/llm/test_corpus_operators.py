@@ -121,7 +121,7 @@ def test_neighbours_reach_the_recall_over_several_blocks(spark):
     rows = [(k, v) for k, v in enumerate(vectors.tolist())]
     odd = [(5000, None), (5020, [0.0] * 16), (5040, [float("nan")] * 16), (5060, [None] * 16), (5080, [1.0, 2.0])]
     table = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>")
-    found = neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0"), 20, 16_000, 1_600).collect()
+    found = neighbours.nearest_vectors(table, table.where("vec_id % 20 = 0"), 20, 16_000).collect()
     got = {}
     for r in sorted(found, key=lambda r: (r.query_id, r["rank"])):
         got.setdefault(r.query_id, []).append(r.vec_id)
