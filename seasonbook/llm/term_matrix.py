@@ -38,10 +38,6 @@ class _Numbers(dict):
         return self[word]
 
 
-def _values(packed: pa.Scalar, kind: str) -> np.ndarray:
-    return np.frombuffer(packed.as_buffer(), kind)
-
-
 def _count_words(texts: DataFrame, path: str, measures: dict[str, Measure]) -> DataFrame:
     """The shards of ``texts`` (key, text as bytes), one row each: keys, ends, word numbers (``cells``), counts and the shard's words."""
 
@@ -92,12 +88,13 @@ def term_matrix(texts: DataFrame, measures: dict[str, Measure] | None = None) ->
     ``ends`` of their cells (packed 64-bit integers), and each cell's word number
     (``terms``, 64 bits) and count (``times``, 32 bits).  Words stand between ASCII
     white space and keep their case.  NULL and empty texts have no cells.  ``key``
-    may be of any type and need not be unique.  ``measures`` are further columns,
+    may be of any type and need not be unique.  ``sums`` and ``filled`` have each
+    row's sum and its number of filled cells.  ``measures`` are further columns,
     one value per text, taken while the text is at hand.
     """
     measures = measures or {}
     shards = _count_words(texts.select("key", F.col("text").cast("binary").alias("text")), fresh_folder(texts.sparkSession, "term-matrix"), measures)
-    words = shards.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word")).withColumn("hash", F.xxhash64("word"))
+    words = shards.select(F.col("shard").alias("of"), F.posexplode("words").alias("place", "word"))
 
     def numbered_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Equal words follow each other.  The order is the same if a lost task runs again, and so are the numbers."""
@@ -112,33 +109,31 @@ def term_matrix(texts: DataFrame, measures: dict[str, Measure] | None = None) ->
                 number, last = numbers[-1], word[-1].as_py()
                 yield pa.RecordBatch.from_arrays([batch.column("of"), batch.column("place"), word, pa.array(numbers)], ["of", "place", "word", "number"])
 
-    ordered = words.repartition("word").sortWithinPartitions("hash", "word")
+    ordered = words.repartition("word").withColumn("hash", F.xxhash64("word")).sortWithinPartitions("hash", "word")
     numbered = ordered.mapInArrow(numbered_words, "of long, place int, word binary, number long")
 
     def renumbered(shard: pa.Table, numbered: pa.Table) -> pa.Table:
         numbers = np.empty(numbered.num_rows, "<i8")
         numbers[numbered.column("place").to_numpy()] = numbered.column("number").to_numpy()
-        terms = [numbers[_values(cells, "<i4")].tobytes() for cells in shard.column("cells")]
+        terms, sums, filled = [], [], []
+        for row in shard.select(["cells", "ends", "times"]).to_pylist():
+            terms.append(numbers[np.frombuffer(row["cells"], "<i4")].tobytes())
+            ends = np.concatenate([[0], np.frombuffer(row["ends"], "<i8")])
+            below = np.concatenate([[0], np.cumsum(np.frombuffer(row["times"], "<i4"), dtype=np.int64)])
+            sums.append(np.diff(below[ends]))
+            filled.append(np.diff(ends))
         kept = [shard.column(name) for name in ("keys", "ends", "times", *measures)]
-        return pa.table([*kept, pa.array(terms, pa.binary())], ["keys", "ends", "times", *measures, "terms"])
+        counts = [pa.array(column, pa.list_(pa.int64())) for column in (sums, filled)]
+        return pa.table([*kept, pa.array(terms, pa.binary()), *counts], ["keys", "ends", "times", *measures, "terms", "sums", "filled"])
 
     pairs = shards.drop("words").groupBy("shard").cogroup(numbered.select("of", "place", "number").groupBy("of"))
     columns = [f"`{name}` {shards.schema[name].dataType.simpleString()}" for name in ("keys", "ends", "times", *measures)]
-    matrix = pairs.applyInArrow(renumbered, ", ".join([*columns, "terms binary"]))
+    matrix = pairs.applyInArrow(renumbered, ", ".join([*columns, "terms binary", "sums array<long>", "filled array<long>"]))
     return matrix, numbered.select("word", "number").distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """(key, n_words, n_distinct) of every document: its row's sum and its number of filled cells; then its measures."""
-    measures = [name for name in matrix.columns if name not in ("keys", "ends", "times", "terms")]
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(k, 1) for batch in batches for k in range(batch.num_rows)):
-            ends = np.concatenate([[0], _values(row.column("ends")[0], "<i8")])
-            below = np.concatenate([[0], np.cumsum(_values(row.column("times")[0], "<i4"), dtype=np.int64)])
-            columns = [row.column("keys").flatten(), pa.array(np.diff(below[ends])), pa.array(np.diff(ends))]
-            columns += [row.column(name).flatten() for name in measures]
-            yield pa.RecordBatch.from_arrays(columns, ["key", "n_words", "n_distinct", *measures])
-
-    kinds = [f"`{name}` {matrix.schema[name].dataType.elementType.simpleString()}" for name in ("keys", *measures)]
-    return matrix.mapInArrow(summed, ", ".join([kinds[0].replace("keys", "key", 1), "n_words long, n_distinct long", *kinds[1:]]))
+    measures = [name for name in matrix.columns if name not in ("keys", "ends", "times", "terms", "sums", "filled")]
+    columns = {"key": "keys", "n_words": "sums", "n_distinct": "filled", **{name: name for name in measures}}
+    return matrix.select(F.inline(F.arrays_zip(*(F.col(column).alias(name) for name, column in columns.items())))).toDF(*columns)
