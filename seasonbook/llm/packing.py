@@ -32,7 +32,7 @@ from seasonbook.workspace import fresh_folder
 
 END_ID = 1
 BLOCK_IDS = 1 << 18
-#: Words whose ids a task remembers; beyond that it starts anew.
+#: Words whose ids a task remembers, in two halves: when the newer one is full, the older one is forgotten.
 KNOWN_WORDS = 350_000
 #: Documents encoded together.
 TOGETHER = 64
@@ -82,6 +82,7 @@ class WordEncoder:
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.pieces: dict[str, bytes] = {}
         ids = self._ids(self.mark)
         if len(ids) != 1:
@@ -142,11 +143,13 @@ class WordEncoder:
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         split = [text.split() for text in texts]
         unknown = set().union(*split).difference(self.known)
-        if len(self.known) + len(unknown) > KNOWN_WORDS:
-            self.known, self.pieces = {}, {}
+        if len(self.known) + len(unknown) > KNOWN_WORDS // 2:
+            self.known, self.earlier, self.pieces = {}, self.known, {}
             unknown = set().union(*split)
-        if unknown:
-            self._learn(list(unknown))
+        again = unknown.intersection(self.earlier)
+        self.known.update((word, self.earlier[word]) for word in again)
+        if new := unknown - again:
+            self._learn(list(new))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
 
 
