@@ -34,7 +34,7 @@ from seasonbook.workspace import fresh_folder
 SHINGLE_WORDS = 4
 TREES, LEVELS = 12, 3
 #: Different sets that are compared with each other at once.
-NODE_SETS = 512
+NODE_SETS = 2048
 #: Random orders in a sketch.  Linked pairs agree in 0.8 of them on average; four standard deviations less still count.
 ORDERS, SKETCH_MARGIN = 128, 4.0
 MIXERS = np.random.default_rng(12).integers(1, 2**63, ORDERS + SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -38,6 +38,15 @@ class _Numbers(dict):
         return self[word]
 
 
+def _planes(values: array) -> bytes:
+    """32-bit numbers with their lowest bytes first, then all second bytes, and so on: high bytes are mostly 0 and compress well."""
+    return np.array(values, "<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
 def _count_words(texts: DataFrame, path: str, measures: dict[str, Measure]) -> DataFrame:
     """The shards of ``texts`` (key, text as bytes), one row each: keys, ends, word numbers (``cells``), counts and the shard's words."""
 
@@ -50,7 +59,7 @@ def _count_words(texts: DataFrame, path: str, measures: dict[str, Measure]) -> D
 
         def written() -> pa.RecordBatch:
             own = pa.chunked_array(keys).combine_chunks()
-            packed = (pa.array([column.tobytes()]) for column in (np.array(ends, "<i8"), cells, times))
+            packed = (pa.array([column]) for column in (np.array(ends, "<i8").tobytes(), _planes(cells), times.tobytes()))
             columns = [pa.ListArray.from_arrays([0, len(own)], own), *packed, pa.array([list(words)], pa.list_(pa.binary()))]
             columns += [pa.array([measured[name]], pa.list_(kind)) for name, (kind, _) in measures.items()]
             return pa.RecordBatch.from_arrays(columns, ["keys", "ends", "cells", "times", "words", *measures])
@@ -117,7 +126,7 @@ def term_matrix(texts: DataFrame, measures: dict[str, Measure] | None = None) ->
         numbers[numbered.column("place").to_numpy()] = numbered.column("number").to_numpy()
         terms, sums, filled = [], [], []
         for row in shard.select(["cells", "ends", "times"]).to_pylist():
-            terms.append(numbers[np.frombuffer(row["cells"], "<i4")].tobytes())
+            terms.append(numbers[_from_planes(row["cells"])].tobytes())
             ends = np.concatenate([[0], np.frombuffer(row["ends"], "<i8")])
             below = np.concatenate([[0], np.cumsum(np.frombuffer(row["times"], "<i4"), dtype=np.int64)])
             sums.append(np.diff(below[ends]))
