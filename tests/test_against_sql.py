@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from seasonbook.plans import allstar_pay, careers, exports, payroll_levels, payrolls, references, runs_saved
+from seasonbook.plans import allstar_pay, careers, exports, payroll_levels, payrolls, references, runs_saved, season_store
 from seasonbook.plans import first_last_teams as flt
 from seasonbook.plans import hof_allstar as hof
 from seasonbook.plans import pitching_seasons as ps
@@ -66,6 +66,7 @@ CASES = {
     "allstar_pay_change": (allstar_pay.allstar_pay_change_job, allstar_pay.ALLSTAR_PAY_CHANGE_SQL),
     "payroll_breakdown": (payroll_levels.payroll_breakdown_job, payroll_levels.PAYROLL_BREAKDOWN_SQL),
     "career_runs_saved": (runs_saved.career_runs_saved_job, runs_saved.CAREER_RUNS_SAVED_SQL),
+    "season_tables_load": (season_store.season_tables_load, season_store.SEASON_TABLES_LOAD_SQL),
 }
 
 
