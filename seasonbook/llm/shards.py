@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonbook.llm.tables import packed, read_table, unpacked
+from seasonbook.workspace import fresh_folder
 
 #: Each pass splits a range into at most two to this power steps.
 PROBE_BITS = 10
@@ -177,15 +178,28 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     return shard_rows(documents, shards, text_bytes(F.col("text")), F.col("text"), F.col("doc_id"))
 
 
+def write_shards(placed: DataFrame, path: str) -> DataFrame:
+    """Write rows that have their ``shard`` and ``slot`` to the new Parquet folder ``path``, and read them back.
+
+    Each shard has a folder of its own.  Inside a file, rows are in the order of their slots.
+    """
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return placed.sparkSession.read.schema(placed.schema).parquet(path)
+
+
 def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """The shard and slot of every document, with its size in bytes and the CRC-32 of its text (NULL: as if empty)."""
-    documents = read_table(spark, folder, "documents").select(
+    """Write all documents, whole, to shards in the shared folder and read them back, one digest row each.
+
+    A row has the document's shard and slot, its size in bytes and the CRC-32 of its text (NULL: as if empty).
+    """
+    documents = read_table(spark, folder, "documents")
+    placed = shard_rows(documents, shards, text_bytes(F.col("text")), F.xxhash64("text"), F.col("doc_id"))
+    return write_shards(placed, fresh_folder(spark, "shards")).select(
         "doc_id",
         text_bytes(F.col("text")).alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
-    )
-    placed = shard_rows(documents, shards, F.col("size"), F.col("text_hash"), F.col("doc_id"))
-    return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
     )

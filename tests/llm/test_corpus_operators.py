@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -86,6 +87,26 @@ def test_shards_are_near_equal_gapless_and_keep_equal_texts_together(documents,
     assert shards.shard_documents(nothing, 4).isEmpty()
 
 
+def test_shards_on_disk_hold_whole_documents_in_slot_order(documents, nothing, tmp_path, monkeypatch):
+    found = {}
+    for name, table in (("all", documents), ("none", nothing)):
+        table.write.parquet(str(tmp_path / name / "documents.parquet"))
+        monkeypatch.setattr(shards, "fresh_folder", lambda _, purpose, name=name: str(tmp_path / name / purpose))
+        digests = shards.document_shards(table.sparkSession, str(tmp_path / name), 3)
+        found = found | {(r.shard, r.slot): (r.doc_id, r.size, r.text_crc32) for r in digests.collect()}
+    written = []
+    for file in (tmp_path / "all" / "shards").glob("shard=*/*.parquet"):
+        rows = pq.ParquetFile(file).read().to_pylist()
+        assert [row["slot"] for row in rows] == sorted(row["slot"] for row in rows)
+        written += [(int(file.parent.name.removeprefix("shard=")), row) for row in rows]
+    for shard, row in written:
+        text = (row["text"] or "").encode()
+        assert found.pop((shard, row["slot"])) == (row["doc_id"], len(text) + 1, zlib.crc32(text))
+    assert not found
+    whole = [tuple(row[name] for name in ("doc_id", "text", "lang", "source")) for _, row in written]
+    assert sorted(whole, key=str) == sorted((tuple(r) for r in documents.select("doc_id", "text", "lang", "source").collect()), key=str)
+
+
 def test_targets_stop_at_the_limit_and_share_the_excess():
     assert mixing.fill_targets([90, 5, 5], [1, 2, 3], 3) == [70, 15, 15]
     assert mixing.fill_targets([0, 0], [1, 2], 3) == [0, 0]
