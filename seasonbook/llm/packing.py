@@ -21,6 +21,7 @@ from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -32,10 +33,10 @@ from seasonbook.workspace import fresh_folder
 
 END_ID = 1
 BLOCK_IDS = 1 << 18
-#: Words whose ids a task remembers, in two halves: when the newer one is full, the older one is forgotten.
-KNOWN_WORDS = 350_000
-#: Documents encoded together.
-TOGETHER = 64
+#: Bytes of text encoded together, each different word once.
+TOGETHER = 8 << 20
+#: Words given to the tokenizer at once.
+WORDS_TOGETHER = 1000
 
 
 def bits_needed(vocabulary: int) -> int:
@@ -76,18 +77,8 @@ class WordEncoder:
     both directly, and each only once: "word", "Word" and "word," share their work.
     """
 
-    #: Stands between words that are encoded together.
-    mark = b"\x00"
-
     def __init__(self, tokenizer_json: str) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-        self.earlier: dict[bytes, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-        ids = self._ids(self.mark)
-        if len(ids) != 1:
-            raise ValueError("the tokenizer has no single id for a zero character")
-        self.mark_id = ids[0]
         # The model spells each byte as one character: itself if printable, else the next one from 256 on.
         printable = set(ByteLevel.alphabet())
         hidden = [byte for byte in range(256) if chr(byte) not in printable]
@@ -99,63 +90,62 @@ class WordEncoder:
     def _spelled(self, piece: str) -> str:
         return piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
 
-    def _ids(self, text: bytes) -> np.ndarray:
-        (found,) = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(found.ids, "<u4")
-
-    def _piece_ids(self, piece: str) -> bytes:
-        if piece not in self.pieces:
-            self.pieces[piece] = array("I", [token.id for token in self.tokenizer.model.tokenize(self._spelled(piece))]).tobytes()
-        return self.pieces[piece]
-
-    def _learn_lettered(self, words: list[bytes]) -> list[bytes]:
-        """Learn the words that are letters with or without punctuation after them; returns the others."""
-        lettered, others = [], []
-        for word in words:
-            text = word.decode()
-            letters = text.rstrip(punctuation)
-            if letters.isalpha():
-                lettered.append((word, letters, text[len(letters) :]))
-            else:
-                others.append(word)
-        if lettered:
-            normal = self.tokenizer.normalizer.normalize_str(" ".join(letters for _, letters, _ in lettered)).split(" ")
-            for (word, _, end), letters in zip(lettered, normal, strict=True):
-                if letters.isalpha():
-                    self.known[word] = self._piece_ids(letters) + (self._piece_ids(end) if end else b"")
-                else:
-                    others.append(word)
-        return others
-
-    def _learn(self, words: list[bytes]) -> None:
+    def _normal(self, words: pa.Array) -> pa.Array:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
+        return pc.split_pattern(pa.array([self.tokenizer.normalizer.normalize_str(joined)], words.type), " ").values
+
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of these different words."""
+        lettered = np.zeros(len(words), bool)
+        pieces = words.slice(0, 0)
         if self.splits_punctuation:
-            words = self._learn_lettered(words)
-        plain = [word for word in words if self.mark not in word]
-        ids = self._ids((b" " + self.mark + b" ").join([*plain, b""]))
-        start = 0
-        for word, end in zip(plain, np.flatnonzero(ids == self.mark_id).tolist(), strict=True):
-            self.known[word] = ids[start:end].tobytes()
-            start = end + 1
-        for word in words:
-            if self.mark in word:
-                self.known[word] = self._ids(word).tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        split = [text.split() for text in texts]
-        unknown = set().union(*split).difference(self.known)
-        if len(self.known) + len(unknown) > KNOWN_WORDS // 2:
-            self.known, self.earlier, self.pieces = {}, self.known, {}
-            unknown = set().union(*split)
-        again = unknown.intersection(self.earlier)
-        self.known.update((word, self.earlier[word]) for word in again)
-        if new := unknown - again:
-            self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4") for words in split]
+            letters = pc.utf8_rtrim(words, characters=punctuation)
+            lettered = pc.utf8_is_alpha(letters).to_numpy(zero_copy_only=False)
+            letters = letters.filter(pa.array(lettered)).dictionary_encode()
+            normal = self._normal(letters.dictionary).take(letters.indices)
+            # Some capitals become a letter and a mark, which the tokenizer splits.
+            still = pc.utf8_is_alpha(normal)
+            lettered[lettered] = still.to_numpy(zero_copy_only=False)
+            ends = pc.replace_substring_regex(words.filter(pa.array(lettered)), "^[^[:punct:]]+", "")
+            pieces = pa.concat_arrays([normal.filter(still), ends])
+        pieces = pieces.dictionary_encode()
+        others = words.filter(pa.array(~lettered))
+        # A word is two entries of this table: letters and punctuation, or the whole word and nothing.
+        ids, ends = array("I"), array("i", [0])
+        for piece in pieces.dictionary:
+            ids.extend([token.id for token in self.tokenizer.model.tokenize(self._spelled(piece.as_py()))])
+            ends.append(len(ids))
+        for start in range(0, len(others), WORDS_TOGETHER):
+            for found in self.tokenizer.encode_batch_fast(others.slice(start, WORDS_TOGETHER).to_pylist(), add_special_tokens=False):
+                ids.extend(found.ids)
+                ends.append(len(ids))
+        ends.append(len(ids))
+        table = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        places = np.full((len(words), 2), len(table) - 1, np.int32)
+        places[lettered] = pieces.indices.to_numpy().reshape(2, -1).T
+        places[~lettered, 0] = len(pieces.dictionary) + np.arange(len(others))
+        found = table.take(pa.array(places.ravel()))
+        return pa.ListArray.from_arrays(found.offsets[::2], found.values)
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; NULL texts are empty."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        words = split.values.dictionary_encode()
+        found = self._word_ids(words.dictionary).take(words.indices)
+        ids, ends = found.values.to_numpy(), found.offsets.to_numpy()[split.offsets.to_numpy()]
+        return [ids[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``TOGETHER`` bytes of text."""
+    sizes = np.cumsum(pc.binary_length(batch.column("text")).fill_null(0).to_numpy())
+    cuts = [0, *(np.flatnonzero(np.diff(sizes // TOGETHER)) + 1).tolist(), batch.num_rows]
+    return (batch.slice(start, stop - start) for start, stop in zip(cuts[:-1], cuts[1:], strict=True) if start < stop)
 
 
 @cache
 def _encoder(tokenizer_json: str) -> WordEncoder:
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    """One encoder per worker process, as loading a tokenizer takes long."""
     return WordEncoder(tokenizer_json)
 
 
@@ -194,8 +184,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
                     [("part", pa.int32()), ("block", pa.int32()), ("before", pa.int64()), ("width", pa.int32())]
                     + [("doc_ids", pa.list_(kind)), ("ends", pa.list_(pa.int64())), ("packed", pa.binary())]
                 )
-            some = (batch.slice(start, TOGETHER) for start in range(0, batch.num_rows, TOGETHER))
-            encodings = ((rows, encoder.encode([text or b"" for text in rows.column("text").to_pylist()])) for rows in some)
+            encodings = ((rows, encoder.encode(rows.column("text"))) for rows in _slices(batch))
             for doc_id, ids in (pair for rows, found in encodings for pair in zip(rows.column("doc_id").to_pylist(), found, strict=True)):
                 doc_ids.append(doc_id)
                 texts.append(np.concatenate([ids, end]))
@@ -207,7 +196,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_json: str, end_id: i
         if texts:
             yield written()
 
-    rows = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
+    rows = documents.select("doc_id", F.col("text").cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     columns = f"part int, block int, before long, width int, doc_ids array<{kind}>, ends array<long>, packed binary"

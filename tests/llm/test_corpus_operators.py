@@ -208,6 +208,19 @@ def test_written_tokens_read_back_as_the_tokenizer_gives_them(documents, nothing
     assert packing.read_tokens(documents.sparkSession, str(tmp_path / "none")).isEmpty()
 
 
+def test_odd_words_are_encoded_as_the_tokenizer_does(monkeypatch):
+    monkeypatch.setattr(packing, "TOGETHER", 5000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    parts = [*"aBé\u0301\u0130ß中1\u200b\u1100\u1161\x00\x1c\x85\t\n .,-'$|", "'s", "\u00a0", "<|endoftext|>", "word", "Word,"]
+    random = np.random.default_rng(5)
+    texts = ["".join(random.choice(parts, count)) for count in random.integers(0, 30, 2000)] + [None, "", " "]
+    slices = list(packing._slices(pa.record_batch({"text": pa.array(texts)})))
+    assert len(slices) > 5
+    found = [ids.tolist() for rows in slices for ids in encoder.encode(rows.column("text"))]
+    assert found == [encoder.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def test_language_shares_and_held_out_accuracy(spark, data_root, nothing):
     table = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet"))
     found = languages.document_languages(spark, os.path.join(data_root, "sf0.01")).join(table.select("doc_id", "lang"), "doc_id")
