@@ -38,12 +38,15 @@ def careers(appearances: DataFrame, pitching: DataFrame, salaries: DataFrame, al
     def totals(table: DataFrame, measures: dict[str, str]) -> DataFrame:
         return table.groupBy("playerID").agg(*(F.expr(measure).alias(name) for name, measure in measures.items()))
 
-    players = appearances.where(F.col("playerID") != PLACEHOLDER_PLAYER).distinct()
+    def rows_by_player(table: DataFrame) -> DataFrame:
+        """Without copies, and dealt out by player once: leaving out copies, totals and joins then need no other exchange."""
+        return table.where(F.col("playerID") != PLACEHOLDER_PLAYER).repartition("playerID").distinct()
+
     paid = salaries.distinct()
     usual = paid.groupBy("yearID").agg(F.avg("salary").alias("usual"))
     relative = paid.join(F.broadcast(usual), "yearID").withColumn("relative_pay", F.try_divide(F.col("salary").cast("double"), "usual"))
-    found = totals(players, APPEARANCES | {"last_season": "max(yearID)"})
-    for table, measures in ((pitching.distinct(), PITCHING), (relative, SALARIES), (allstar.distinct(), ALLSTAR)):
+    found = totals(rows_by_player(appearances), APPEARANCES | {"last_season": "max(yearID)"})
+    for table, measures in ((rows_by_player(pitching), PITCHING), (relative, SALARIES), (rows_by_player(allstar), ALLSTAR)):
         found = found.join(totals(table, measures), "playerID", "left")
     return found.na.fill(0, MEASURES)
 

@@ -14,6 +14,17 @@ def tables(spark, data_root):
     return materialise(careers(found.appearances, found.pitching, found.salaries, found.allstar_full)), found.hall_of_fame
 
 
+def test_career_tables_are_exchanged_once_and_copies_count_once(spark, data_root, tables):
+    found = SeasonTables(spark, os.path.join(data_root, "sf0.01"))
+    sources = [found.appearances, found.pitching, found.salaries, found.allstar_full]
+    plan = careers(*sources)._jdf.queryExecution().executedPlan().toString()
+    # One for each table but salaries, whose yearly means take three more.
+    assert plan.count("Exchange hashpartitioning(") == 7
+    twice = careers(*(table.unionAll(table) for table in sources))
+    keys = ["playerID", "last_season", "games", "outs", "best_pay", "selections"]
+    assert sorted(twice.select(keys).collect()) == sorted(tables[0].select(keys).collect())
+
+
 def test_inductees_score_higher_and_scores_are_probabilities(tables):
     career_table, elections = tables
     scores = hall_of_fame_outlook(career_table, elections).toPandas().merge(career_table.select("playerID", "last_season").toPandas())
